@@ -89,6 +89,13 @@ class TableFeeds:
     def cards(self) -> DataFrame:
         return read_table(self.spark, self.root, "bank_cards")
 
+    def file_name(self, kind: str, day: dt.date) -> str | None:
+        """The file of ``kind`` (transactions, terminals or blacklist) delivered for ``day``."""
+        if not hasattr(self, "_by_day"):
+            self._by_day = {b.batch_date: b for b in self.batches()}
+        b = self._by_day.get(day)
+        return getattr(b, f"{kind}_file") if b else None
+
     def batches(self) -> list[Batch]:
         """Delivered days in date order (one small row per day reaches the driver)."""
         b = discover_daily_batches(read_table(self.spark, self.root, "card_transactions"),
