@@ -82,7 +82,8 @@ def client_operation_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Each client's spending operations numbered in time order."""
     mart = FraudModel(spark, root).transaction_mart.select(
         "client_id", "fio", "trans_id", "trans_date", "amt", "terminal_city")
-    numbered = number_rows(mart, ("client_id",), ("trans_date", "trans_id"), "seq")
+    # Rows tied on time and id are further ordered by amount and city, so numbering is repeatable.
+    numbered = number_rows(mart, ("client_id",), ("trans_date", "trans_id", "amt", "terminal_city"), "seq")
     return numbered.select("client_id", "fio", "seq", "trans_id", "trans_date", "amt", "terminal_city")
 
 
@@ -176,8 +177,8 @@ FROM docf GROUP BY terminal_city
 
 CLIENT_OPERATION_TIMELINE_SQL = WAREHOUSE_CTES + """
 SELECT client_id, fio,
-       CAST(row_number() OVER (PARTITION BY client_id ORDER BY trans_date ASC NULLS LAST, trans_id ASC NULLS LAST)
-            AS INTEGER) AS seq,
+       CAST(row_number() OVER (PARTITION BY client_id ORDER BY trans_date ASC NULLS LAST, trans_id ASC NULLS LAST,
+                               amt ASC NULLS LAST, terminal_city ASC NULLS LAST) AS INTEGER) AS seq,
        trans_id, trans_date, amt, terminal_city
 FROM mart
 """
