@@ -105,6 +105,55 @@ class TableFeeds:
         return [Batch(r.batch_date, r.transactions_file, r.terminals_file, r.blacklist_file) for r in rows]
 
 
+class LandingFeeds:
+    """Daily files from a landing folder: transactions as text files, terminals and blacklist as workbooks.
+
+    The bank tables are passed in as DataFrames, typically from
+    :func:`cardwatch.sources.bank.read_bank_jdbc`.
+    """
+
+    def __init__(self, spark: SparkSession, landing_dir: str, clients: DataFrame, accounts: DataFrame,
+                 cards: DataFrame):
+        self.spark, self.landing_dir = spark, landing_dir.rstrip("/")
+        self._clients, self._accounts, self._cards = clients, accounts, cards
+
+    def _path(self, name: str) -> str:
+        return f"{self.landing_dir}/{name}"
+
+    def transactions(self, name: str | None) -> DataFrame:
+        from cardwatch.sources.transactions import read_transactions_csv
+        return read_transactions_csv(self.spark, self._path(name))
+
+    def terminals(self, name: str | None) -> DataFrame:
+        from cardwatch.sources.workbooks import read_workbooks
+        return read_workbooks(self.spark, self.landing_dir, "terminals",
+                              ("terminal_id", "terminal_type", "terminal_city", "terminal_address"), name)
+
+    def blacklist(self, name: str | None) -> DataFrame:
+        from cardwatch.sources.workbooks import read_blacklist_workbooks
+        return read_blacklist_workbooks(self.spark, self.landing_dir).where(F.col("source_file") == F.lit(name))
+
+    def clients(self) -> DataFrame:
+        return self._clients
+
+    def accounts(self) -> DataFrame:
+        return self._accounts
+
+    def cards(self) -> DataFrame:
+        return self._cards
+
+    def file_name(self, kind: str, day: dt.date) -> str | None:
+        b = {x.batch_date: x for x in self.batches()}.get(day)
+        return getattr(b, f"{kind}_file") if b else None
+
+    def batches(self) -> list[Batch]:
+        from cardwatch.sources.batches import batches_from_listing, list_landed_files
+        listing = list_landed_files(self.spark, self.landing_dir).withColumn(
+            "path", F.regexp_extract("path", r"([^/]+)$", 1))
+        rows = batches_from_listing(listing).where(F.col("batch_date").isNotNull()).orderBy("batch_date").collect()
+        return [Batch(r.batch_date, r.transactions_file, r.terminals_file, r.blacklist_file) for r in rows]
+
+
 def _parallel(*writes: Callable[[], None]) -> None:
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for f in [pool.submit(w) for w in writes]:
