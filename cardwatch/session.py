@@ -9,7 +9,6 @@ no UI), and by jobs that need a shared folder for written intermediate tables.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,18 +47,13 @@ def build_session(master: str = "local[*]", app_name: str = "cardwatch",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder for what a run writes: ``spark.checkpoint.dir``, or a folder in the warehouse where unset.
 
-    On a cluster this must be a shared file system path. When the setting is
-    missing and Spark runs in local mode, a fresh local folder is created and
-    registered, which is what tests and single-machine runs need.
+    On a cluster both settings name file systems that all executors share.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running cardwatch jobs")
-        root = tempfile.mkdtemp(prefix="cardwatch-ckpt-")
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/cardwatch-runs"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
