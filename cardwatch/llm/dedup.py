@@ -31,6 +31,8 @@ def digest_state(spark: SparkSession, fingerprints: str, state: str) -> DataFram
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Many small stores share a disk: none sets space aside for its logs.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     arriving = session.readStream.schema("doc_id long, digest binary, locator string").parquet(fingerprints)
     seen = arriving.groupBy("digest").agg(
@@ -65,7 +67,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     hits = spark.read.parquet(f"{run}/hits")
 
     # Grouping by the text itself compares every byte, and copies collapse before the shuffle.
-    compared = (texts.join(hits.select("doc_id", "digest").distinct(), "doc_id").groupBy("digest", "text").count()
+    compared = (texts.join(hits.select("doc_id", "digest").distinct().hint("merge"), "doc_id").groupBy("digest", "text").count()
                 .groupBy("digest").agg(F.count(F.lit(1)).alias("texts")))
     compared.select(F.assert_true(F.col("texts") == 1, F.lit("different texts share a digest")).alias("same"),
                     "digest").write.parquet(f"{run}/compared")

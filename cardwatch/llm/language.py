@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from cardwatch.llm.text import read_documents, whole_text, without_ids
+from cardwatch.llm.text import read_documents, whole_text
 
 UNKNOWN = "und"
 PROFILE_GRAMS = 400
@@ -123,7 +123,8 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
     """The documents that have letters and share n-grams with some language; all columns stay as they are."""
-    return without_ids(docs, identify_languages(docs).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") <= 0)))
+    found = language_of(docs["text"], learn_profiles(docs.select("doc_id", "text", "lang")))
+    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] > 0))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -215,7 +215,7 @@ def comparisons(members: DataFrame, texts: DataFrame) -> DataFrame:
         F.transform(others, lambda other: F.xxhash64(
             "cluster", F.least("block", other), F.greatest("block", other))))
     return (members.join(sizes, "cluster").withColumn("blocks", blocks.cast("long")).withColumn("block", block)
-            .select("doc_id", "cluster", tasks.alias("tasks")).join(texts, "doc_id")
+            .select("doc_id", "cluster", tasks.alias("tasks")).hint("merge").join(texts, "doc_id")
             .select(F.explode("tasks").alias("task"), "cluster", "doc_id", "text"))
 
 

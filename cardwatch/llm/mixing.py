@@ -146,7 +146,7 @@ def take_mix(docs: DataFrame) -> DataFrame:
     """The documents as the mix takes them: each as often as its first word is taken, whole, columns unchanged."""
     often = (mix_documents(docs).parts.where("first_word = 0").groupBy("doc_id").count()
              .select(F.col("doc_id").alias("_taken_doc_id"), F.col("count").alias("_taken_times")))
-    return (docs.join(often, docs["doc_id"] == often["_taken_doc_id"])
+    return (docs.join(often.hint("merge"), docs["doc_id"] == often["_taken_doc_id"])
             .withColumn("_taken_times", F.explode(F.sequence(F.lit(1), F.col("_taken_times"))))
             .select(*(docs[name] for name in docs.columns)))
 

@@ -90,7 +90,7 @@ def scan_unseen(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -
         return F.when(F.array_contains("todo", key), F.struct(key["kind"].alias("kind"), key["version"].alias("version"),
                                                               spans(F.col("text"), rule).alias("spans")))
 
-    (unseen.join(texts, "doc_id").select("blob_id", F.array_compact(F.array(*map(scan, rules))).alias("scans"))
+    (unseen.hint("merge").join(texts, "doc_id").select("blob_id", F.array_compact(F.array(*map(scan, rules))).alias("scans"))
      .dropDuplicates(["blob_id"]).write.mode("append").parquet(ledger))
     return addresses
 

@@ -26,8 +26,7 @@ def word_count(text: Column | str) -> Column:
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is not in ``dropped``, with the columns of ``docs`` as they are.
 
-    An anti-join on the usually short list of dropped ids; Spark broadcasts that list when its measured
-    size allows, and shuffles otherwise.
+    The list of dropped ids grows with the corpus, so the join always shuffles rather than broadcast it.
     """
     gone = dropped.select(F.col("doc_id").alias("_dropped_doc_id"))
-    return docs.join(gone, docs["doc_id"] == gone["_dropped_doc_id"], "left_anti")
+    return docs.join(gone.hint("merge"), docs["doc_id"] == gone["_dropped_doc_id"], "left_anti")
