@@ -49,10 +49,11 @@ class MergeAutomaton:
     """
 
     def __init__(self, vocabulary: dict[str, int], merges: Iterable[tuple[str, str]], end: str = ""):
-        self.ids, self.end = vocabulary, end
+        self.end = end
+        self.unused: set[int] = set()
         #: By the first four symbols, how long the tokens are that start so, longest first.
         self.lengths: dict[str, list[int]] = {}
-        for token in vocabulary:
+        for token in self.ids:
             plain = token.removesuffix(end)
             if len(plain) > 3:
                 self.lengths.setdefault(plain[:4], [1, 2, 3]).append(len(plain))
@@ -62,11 +63,15 @@ class MergeAutomaton:
         self.arcs: dict[tuple[int, int], bool] = {}
         for turn, (left, right) in enumerate(merges):
             self.add_merge(turn, vocabulary[left], vocabulary[right], vocabulary[left + right])
+        self.ids = {token: i for token, i in vocabulary.items() if i not in self.unused}
 
     def add_merge(self, turn: int, left: int, right: int, merged: int) -> None:
-        """Add the gadget of one merge."""
+        """Add the gadget of one merge; none if earlier merges let its halves never meet."""
         if merged in self.halves:
             raise ValueError("a token has two merges")
+        if left in self.unused or right in self.unused or not self.may_follow(left, right):
+            self.unused.add(merged)
+            return
         self.halves[merged] = (turn, left, right)
         self.cuts.setdefault(left, {})[right] = turn
 
