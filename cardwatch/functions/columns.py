@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Layout of operation times in the transactions files.
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-#: The same layout as a strict pattern: two-digit fields, hours 00-23,
-#: minutes and seconds 00-59, nothing before or after.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+#: Layout of operation times in the transactions files (yyyy-MM-dd HH:mm:ss):
+#: two-digit fields, hours 00-23, minutes and seconds 00-59, nothing before or
+#: after, not even a line break.
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 #: Amounts are digits with an optional decimal comma and one or two decimals.
-AMOUNT_PATTERN = r"^[0-9]+(,[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^[0-9]+(,[0-9]{1,2})?\z"
 #: File names carry the batch day as DDMMYYYY before the extension.
-FILE_DATE_PATTERN = r"([0-9]{8})\.[A-Za-z]+$"
+FILE_DATE_PATTERN = r"([0-9]{8})\.[A-Za-z]+\z"
 #: Operation types that count as spending.
 SPENDING_TYPES = ("PAYMENT", "WITHDRAW")
 #: Stand-in for "no end" in audit columns and open-ended expiries.
@@ -27,13 +26,11 @@ def _c(col: Column | str) -> Column:
 def parse_timestamp(col: Column | str) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` into ``timestamp_ntz``; NULL when invalid.
 
-    The strict pattern rules out other layouts and trailing text, and the date
-    check rules out days that do not exist (2026-02-30), so the parse itself
-    never fails and the result has no time zone attached.
+    The strict pattern rules out other layouts and trailing text, a line break
+    included; the cast gives NULL for days that do not exist (2026-02-30).
     """
     c = _c(col)
-    valid = c.rlike(TIMESTAMP_PATTERN) & F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd").isNotNull()
-    return F.when(valid, F.to_timestamp_ntz(c, F.lit(TIMESTAMP_FORMAT)))
+    return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def amount_is_valid(col: Column | str) -> Column:

@@ -1,13 +1,9 @@
 """Rings of related identities: clients linked by a shared passport or phone.
 
 Clients are linked when they share a non-NULL passport or phone (exact
-text); groups are the connected components of those links. The components
-are found by min-label propagation over the client-to-key graph: each key
-(a passport or a phone) takes the smallest label among its clients, and each
-client the smallest label among its keys, until nothing changes. Links are
-never expanded into client pairs, so a key shared by a huge number of
-clients costs one aggregation row, not a quadratic number of edges. The
-lineage is cut with a reliable checkpoint every iteration.
+text); groups are the connected components of those links. Links are never
+expanded into client pairs: each client is linked to the first client of each
+of its keys.
 """
 
 from __future__ import annotations
@@ -15,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.session import checkpoint_root
+from cardwatch.operators.components import connected_components
+from cardwatch.session import new_run_dir
 
 
 def client_keys(clients: DataFrame, keys: tuple[str, ...] = ("passport_num", "phone")) -> DataFrame:
@@ -28,27 +25,22 @@ def client_keys(clients: DataFrame, keys: tuple[str, ...] = ("passport_num", "ph
     return out.distinct()
 
 
-def connected_components(memberships: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Label every client with the smallest client id of its component (binary order)."""
-    checkpoint_root(memberships.sparkSession)
-    labels = memberships.select("client_id").distinct().withColumn("label", F.col("client_id")).checkpoint()
-    edges = memberships.checkpoint()
-    for _ in range(max_iterations):
-        key_label = edges.join(labels, "client_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        best = (edges.join(key_label, "key").groupBy("client_id").agg(F.min("key_label").alias("best")))
-        updated = (labels.join(best, "client_id", "left")
-                   .select("client_id", F.least("label", F.coalesce("best", "label")).alias("label"),
-                           (F.coalesce("best", "label") < F.col("label")).alias("changed"))
-                   .checkpoint())
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("client_id", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_iterations} iterations")
+def client_links(memberships: DataFrame) -> DataFrame:
+    """Link each client to the first client of each of its keys: one row per client and key at most.
+
+    Links and first clients are written before they are joined, so adaptive execution can split a key that very
+    many clients share.
+    """
+    spark, run = memberships.sparkSession, new_run_dir(memberships.sparkSession, "identity")
+    memberships.write.parquet(f"{run}/keys")
+    keys = spark.read.parquet(f"{run}/keys")
+    keys.groupBy("key").agg(F.min("client_id").alias("first")).write.parquet(f"{run}/first")
+    return keys.join(spark.read.parquet(f"{run}/first"), "key").select(F.col("client_id").alias("a"), F.col("first").alias("b"))
 
 
 def linked_client_groups(clients: DataFrame) -> DataFrame:
     """Clients in groups of two or more, with the group's smallest id and its size."""
-    labels = connected_components(client_keys(clients))
+    linked = connected_components(client_links(client_keys(clients)))
+    labels = linked.select(F.col("node").alias("client_id"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") > 1)
     return labels.join(sizes, "label").select("client_id", F.col("label").alias("group_id"), "group_size")

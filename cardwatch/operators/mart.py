@@ -8,8 +8,8 @@ The terminal's city is a left lookup, so an unknown terminal keeps the row.
 The fact join is on computed keys: the fact's card number trimmed of spaces
 against the bank's card number cut to 19 characters. One card can carry a
 large share of the operations; adaptive execution splits that skewed join
-partition, and the city lookup is broadcast at runtime when the dimension is
-small enough.
+partition. A busy terminal, or operations without one, are spread over copies
+of the small city table, each of which serves a part of the operations.
 """
 
 from __future__ import annotations
@@ -23,6 +23,12 @@ MART_COLUMNS = ("client_id", "fio", "passport_num", "passport_valid_to", "phone"
                 "trans_id", "trans_date", "amt", "oper_result", "terminal", "terminal_city")
 
 
+#: Copies of the city table that the operations of one terminal are spread over.
+CITY_COPIES = 16
+#: What may be known of a card's holder before the operations are joined.
+HOLDER_MARKS = ("blacklisted", "listed_on")
+
+
 def card_holders(clients: DataFrame, accounts: DataFrame, cards: DataFrame) -> DataFrame:
     """Cards with their account expiry and the owning client's identity."""
     cl = clients.select("client_id", full_name("last_name", "first_name", "patronymic").alias("fio"),
@@ -42,10 +48,13 @@ def transaction_mart(holders: DataFrame, facts: DataFrame, cities: DataFrame,
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Join card holders, spending facts and terminal cities.
 
-    ``keep`` names extra fact columns to carry (the load day, for example).
+    ``keep`` names extra fact columns to carry (the load day, for example). What
+    ``holders`` says about the blacklist is carried too.
     """
     tx = (spending(facts).where(F.col("card_num").isNotNull())
           .select(card_key("card_num").alias("card_key"), "trans_id", "trans_date", "amt", "oper_result",
-                  "terminal", *keep))
-    mart = holders.join(tx, "card_key").join(cities, tx["terminal"] == cities["terminal_id"], "left")
-    return mart.select(*MART_COLUMNS, *keep)
+                  "terminal", F.pmod(F.xxhash64("trans_id"), F.lit(CITY_COPIES)).alias("_copy"), *keep))
+    copies = cities.withColumn("_city_copy", F.explode(F.sequence(F.lit(0), F.lit(CITY_COPIES - 1))))
+    mart = holders.join(tx, "card_key").join(
+        copies, (tx["terminal"] == copies["terminal_id"]) & (tx["_copy"] == copies["_city_copy"]), "left")
+    return mart.select(*MART_COLUMNS, *(c for c in HOLDER_MARKS if c in holders.columns), *keep)

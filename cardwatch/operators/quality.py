@@ -48,10 +48,10 @@ def orphan_cards(cards: DataFrame, accounts: DataFrame) -> DataFrame:
 def duplicate_transactions(raw: DataFrame) -> DataFrame:
     """Operation ids delivered in more than one row, and whether the copies differ."""
     other = [c for c in raw.columns if c not in ("source_file",)]
-    return (raw.groupBy("trans_id")
-            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"),
-                 (F.count_distinct(F.struct(*other)) > 1).alias("conflicting"))
-            .where(F.col("copies") > 1))
+    repeated = raw.groupBy("trans_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return (raw.join(repeated, "trans_id").groupBy("trans_id")
+            .agg(F.max("copies").alias("copies"), F.count_distinct("source_file").alias("files"),
+                 (F.count_distinct(F.struct(*other)) > 1).alias("conflicting")))
 
 
 def shared_passports(clients: DataFrame) -> DataFrame:
@@ -68,13 +68,14 @@ def shared_passports(clients: DataFrame) -> DataFrame:
 
 def unmatched_card_transactions(facts: DataFrame, cards: DataFrame) -> DataFrame:
     keys = cards.select(dimension_card_key("card_num").alias("card")).distinct()
-    tx = facts.select(card_key("card_num").alias("card"), "trans_date")
-    return (tx.join(keys, "card", "left_anti").groupBy("card")
-            .agg(F.count(F.lit(1)).alias("operations"), F.min("trans_date").alias("first_seen"),
-                 F.max("trans_date").alias("last_seen")))
+    used = facts.groupBy(card_key("card_num").alias("card")).agg(
+        F.count(F.lit(1)).alias("operations"), F.min("trans_date").alias("first_seen"),
+        F.max("trans_date").alias("last_seen"))
+    return used.join(keys, "card", "left_anti")
 
 
 def unknown_terminal_transactions(facts: DataFrame, snapshots: DataFrame) -> DataFrame:
     keys = snapshots.select(F.col("terminal_id").alias("terminal")).distinct()
-    return (facts.select("terminal", "card_num").join(keys, "terminal", "left_anti").groupBy("terminal")
-            .agg(F.count(F.lit(1)).alias("operations"), F.count_distinct("card_num").alias("cards")))
+    used = facts.groupBy("terminal").agg(F.count(F.lit(1)).alias("operations"),
+                                         F.count_distinct("card_num").alias("cards"))
+    return used.join(keys, "terminal", "left_anti")

@@ -50,19 +50,18 @@ def fraud_report(flagged: DataFrame, sequence: DataFrame | None = None, rules: t
     return report
 
 
-def daily_report_archive(flagged: DataFrame, listed: DataFrame, batch_dates: DataFrame) -> DataFrame:
+def daily_report_archive(flagged: DataFrame, batch_dates: DataFrame) -> DataFrame:
     """The report as it stood after each daily load.
 
-    ``flagged`` carries the ``batch_date`` that loaded each fact and
-    ``listed`` the day each passport was first stored (``listed_on``). A
+    ``flagged`` carries the ``batch_date`` that loaded each fact and the day
+    its passport was first stored in the blacklist (``listed_on``). A
     finding counts from its effective day: the load day of the operation, or
     the day its passport was listed if that came later and only the listing
     flags it. The report of day D aggregates the findings effective by D; the
     running maxima per (passport, type) are expanded over the batch days
     until the next change, so each output row is produced once.
     """
-    on = listed.select("passport_num", "listed_on")
-    f = document_findings(flagged.join(on, "passport_num", "left"))
+    f = document_findings(flagged)
     effective = (F.when(F.col("event_type") == "2", F.col("batch_date"))
                  .when(F.col("expired"), F.col("batch_date"))
                  .otherwise(F.greatest("batch_date", "listed_on")))

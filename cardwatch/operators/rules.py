@@ -28,21 +28,28 @@ SEQUENCE_GROUP = ("card_num", "passport_num")
 SEQUENCE_ORDER = ("trans_date", "amt", "terminal_city")
 
 
-def flag_operations(mart: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add ``account_expired``, ``expired`` and ``blacklisted`` to mart rows.
+def mark_blacklisted(holders: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add ``blacklisted`` and ``listed_on`` to card holders.
 
-    ``listed`` holds the listed passports (one row each). Blacklisting applies
-    whatever the entry date, also to operations before the listing. The
-    membership test is a left join to distinct keys, so it never multiplies
-    rows.
+    ``listed`` holds the listed passports, one row each, with the day each was
+    first stored. Marking holders, not their operations, keeps a busy client's
+    operations out of this join.
     """
-    keys = listed.select("passport_num").distinct().withColumn("_listed", F.lit(True))
-    flagged = mart.join(keys, "passport_num", "left")
-    return flagged.select(
+    known = listed.select(F.col("passport_num").alias("_listed"), "listed_on")
+    return (holders.join(known, holders["passport_num"] == known["_listed"], "left")
+            .withColumn("blacklisted", F.col("_listed").isNotNull()).drop("_listed"))
+
+
+def flag_operations(mart: DataFrame) -> DataFrame:
+    """Add ``account_expired`` and ``expired`` to mart rows of marked card holders.
+
+    Blacklisting applies whatever the entry date, also to operations before
+    the listing.
+    """
+    return mart.select(
         *mart.columns,
         is_expired("acc_valid_to", "trans_date").alias("account_expired"),
         is_expired("passport_valid_to", "trans_date").alias("expired"),
-        F.coalesce(F.col("_listed"), F.lit(False)).alias("blacklisted"),
     )
 
 

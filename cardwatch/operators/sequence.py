@@ -18,11 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions import sort_key
+from cardwatch.session import new_run_dir
 
 SEG = "_segment"
 POS = "_position"
@@ -37,17 +37,16 @@ def _num_segments(df: DataFrame, num_segments: int | None) -> int:
 def _segmented(df: DataFrame, group: Sequence[str], order: Sequence[str], num_segments: int | None) -> DataFrame:
     """Range-partition on group and order columns and tag each row with its segment.
 
-    The result is persisted: the windowed rows and the per-segment summary
-    both read it, and they must see the same range bounds. Two separate range
-    exchanges (column pruning makes the two branches differ, so Spark would
-    not reuse one) could sample different bounds. Lost cached blocks are
-    recomputed from the same shuffle dependency, so the segments stay stable
-    when executors fail.
+    The result is written to a run folder and read back: the windowed rows and
+    the per-segment summary must see the same range bounds, which two range
+    exchanges could sample differently. A lost executor costs no segment, and
+    nothing stays behind that a later query over changed input could pick up.
     """
     keys = [F.col(c).asc_nulls_last() for c in (*group, *order)]
     n = _num_segments(df, num_segments)
-    return (df.repartitionByRange(n, *keys).withColumn(SEG, F.spark_partition_id())
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    path = f"{new_run_dir(df.sparkSession, 'segments')}/rows"
+    df.repartitionByRange(n, *keys).withColumn(SEG, F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _window(group: Sequence[str], order: Sequence[str]) -> Window:

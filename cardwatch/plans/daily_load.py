@@ -32,6 +32,7 @@ from cardwatch.functions import midnight
 from cardwatch.operators import mart, report, rules
 from cardwatch.operators.dimensions import insert_new_keys, terminal_cities
 from cardwatch.plans.warehouse import Warehouse
+from cardwatch.schemas import RAW_TRANSACTIONS
 from cardwatch.sinks.tables import export_name, export_report_csv, overwrite_table, write_batch_partition
 from cardwatch.sources import bank, snapshots, transactions
 from cardwatch.sources.batches import discover_daily_batches
@@ -66,6 +67,7 @@ class TableFeeds:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
+        self._by_day: dict[dt.date, Batch] = {}
 
     def _file(self, table: str, name: str | None) -> DataFrame:
         df = read_table(self.spark, self.root, table)
@@ -91,10 +93,12 @@ class TableFeeds:
 
     def file_name(self, kind: str, day: dt.date) -> str | None:
         """The file of ``kind`` (transactions, terminals or blacklist) delivered for ``day``."""
-        if not hasattr(self, "_by_day"):
+        if day not in self._by_day:
+            # The day may have been delivered since the files were last listed.
             self._by_day = {b.batch_date: b for b in self.batches()}
-        b = self._by_day.get(day)
-        return getattr(b, f"{kind}_file") if b else None
+        if day not in self._by_day:
+            raise FileNotFoundError(f"no files were delivered for {day}")
+        return getattr(self._by_day[day], f"{kind}_file")
 
     def batches(self) -> list[Batch]:
         """Delivered days in date order (one small row per day reaches the driver)."""
@@ -121,17 +125,20 @@ class LandingFeeds:
         return f"{self.landing_dir}/{name}"
 
     def transactions(self, name: str | None) -> DataFrame:
-        from cardwatch.sources.transactions import read_transactions_csv
+        if name is None:
+            return self.spark.createDataFrame([], RAW_TRANSACTIONS).withColumn("source_file", F.lit(None).cast("string"))
         return read_transactions_csv(self.spark, self._path(name))
 
     def terminals(self, name: str | None) -> DataFrame:
-        from cardwatch.sources.workbooks import read_workbooks
-        return read_workbooks(self.spark, self.landing_dir, "terminals",
-                              ("terminal_id", "terminal_type", "terminal_city", "terminal_address"), name)
+        columns = ("terminal_id", "terminal_type", "terminal_city", "terminal_address")
+        if name is None:
+            return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in ("source_file", *columns)))
+        return read_workbooks(self.spark, self.landing_dir, "terminals", columns, name)
 
     def blacklist(self, name: str | None) -> DataFrame:
-        from cardwatch.sources.workbooks import read_blacklist_workbooks
-        return read_blacklist_workbooks(self.spark, self.landing_dir).where(F.col("source_file") == F.lit(name))
+        if name is None:
+            return self.spark.createDataFrame([], "source_file string, entry_dt date, passport_num string")
+        return read_blacklist_workbooks(self.spark, self.landing_dir, name)
 
     def clients(self) -> DataFrame:
         return self._clients
@@ -164,13 +171,19 @@ def _tag(df: DataFrame, day: dt.date) -> DataFrame:
     return df.withColumn("batch_date", F.lit(day).cast("date"))
 
 
+def listed_passports(wh: Warehouse, day: dt.date) -> DataFrame:
+    """Passports on the blacklist by the end of a day, with the day each was first stored."""
+    return (wh.upto("fact_passport_blacklist", day).groupBy("passport_num")
+            .agg(F.min("batch_date").alias("listed_on")))
+
+
 def report_as_of(wh: Warehouse, day: dt.date, rule_set: tuple[int, ...] = (1, 2)) -> DataFrame:
     """The fraud report built from the warehouse tables of all days up to ``day``."""
     holders = mart.card_holders(wh.upto("dim_clients", day), wh.upto("dim_accounts", day), wh.upto("dim_cards", day))
     cities = terminal_cities(wh.upto("dim_terminals", day))
-    m = mart.transaction_mart(holders, wh.upto("fact_transactions", day), cities)
-    listed = wh.upto("fact_passport_blacklist", day).select("passport_num").distinct()
-    flagged = rules.flag_operations(m, listed)
+    marked = rules.mark_blacklisted(holders, listed_passports(wh, day))
+    m = mart.transaction_mart(marked, wh.upto("fact_transactions", day), cities)
+    flagged = rules.flag_operations(m)
     seq = rules.card_operation_sequence(rules.collapse_operations(m)) if {3, 4} & set(rule_set) else None
     return report.fraud_report(flagged, seq, rule_set)
 
@@ -287,8 +300,8 @@ def document_alerts(wh: Warehouse, day: dt.date) -> DataFrame:
     holders = mart.card_holders(wh.upto("dim_clients", day), wh.upto("dim_accounts", day), wh.upto("dim_cards", day))
     cities = terminal_cities(wh.upto("dim_terminals", day))
     day_facts = wh.read("fact_transactions").where(F.col("batch_date") == F.lit(day))
-    m = mart.transaction_mart(holders, day_facts, cities)
-    flagged = rules.flag_operations(m, wh.upto("fact_passport_blacklist", day).select("passport_num").distinct())
+    marked = rules.mark_blacklisted(holders, listed_passports(wh, day))
+    flagged = rules.flag_operations(mart.transaction_mart(marked, day_facts, cities))
     f = flagged.withColumn("event_type", rules.document_event_type()).where(F.col("event_type").isNotNull())
     return _tag(f.select("trans_id", "trans_date", "passport_num", "card_num", "event_type"), day)
 

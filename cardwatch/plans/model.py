@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import FAR_FUTURE
 from cardwatch.operators import dimensions, facts, mart, report, rules, watermark
+from cardwatch.session import new_run_dir
 from cardwatch.sources import snapshots, transactions
 from cardwatch.sources.batches import discover_daily_batches
 from cardwatch.sources.tables import read_table
@@ -88,7 +89,9 @@ class FraudModel:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return watermark.batch_calendar(self.batches.select("batch_date"), self.high_watermarks)
+        """One row per delivered day, computed once, so the tables built on it don't scan the files again."""
+        days = watermark.batch_calendar(self.batches.select("batch_date"), self.high_watermarks)
+        return self.spark.createDataFrame(days.collect(), days.schema)
 
     @cached_property
     def watermark_history(self) -> DataFrame:
@@ -149,7 +152,8 @@ class FraudModel:
         return self.mart()
 
     def flagged(self, keep: tuple[str, ...] = ()) -> DataFrame:
-        return rules.flag_operations(self.mart(keep), self.listed)
+        marked = rules.mark_blacklisted(self.holders, self.listed)
+        return rules.flag_operations(mart.transaction_mart(marked, self.fact_transactions, self.terminal_cities, keep))
 
     @cached_property
     def collapsed(self) -> DataFrame:
@@ -165,8 +169,13 @@ class FraudModel:
 
     @cached_property
     def fraud_report_all_rules(self) -> DataFrame:
-        return report.fraud_report(self.flagged(), self.sequence, rules=(1, 2, 3, 4))
+        """Both families of rules over one mart, which is written once."""
+        path = f"{new_run_dir(self.spark, 'mart')}/flagged"
+        self.flagged().write.parquet(path)
+        flagged = self.spark.read.parquet(path)
+        sequence = rules.card_operation_sequence(rules.collapse_operations(flagged))
+        return report.fraud_report(flagged, sequence, rules=(1, 2, 3, 4))
 
     @cached_property
     def daily_report_archive(self) -> DataFrame:
-        return report.daily_report_archive(self.flagged(("batch_date",)), self.listed, self.calendar)
+        return report.daily_report_archive(self.flagged(("batch_date",)), self.calendar)

@@ -10,8 +10,9 @@ def data_dir(scale: str) -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4]", "cardwatch-tests", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    session = build_session("local[4]", "cardwatch-tests", shuffle_partitions=8,
+                            extra={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("runs"))})
     yield session
 
 
