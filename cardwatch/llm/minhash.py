@@ -155,8 +155,9 @@ def common_sizes(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
     common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    width = max(256, 8_000_000 // len(sets))
-    for start in range(0, int(shared.sum()), width):
+    total = int(shared.sum())
+    width = max(1, min(total, max(256, 8_000_000 // len(sets))))
+    for start in range(0, total, width):
         part = slice(*np.searchsorted(column, (start, start + width)))
         has = np.zeros((len(sets), width), dtype=np.float32)
         has[owner[part], column[part] - start] = 1
