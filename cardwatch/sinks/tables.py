@@ -7,13 +7,10 @@ again overwrites that day's output and never touches other days.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.report import REPORT_COLUMNS
-from cardwatch.session import is_local_fs, local_path
 
 EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 EXPORT_COLUMNS = ("row_index", "event_dt", "passport", "fio", "phone", "event_type", "report_dt")
@@ -40,21 +37,15 @@ def export_report_csv(report: DataFrame, directory: str, name: str) -> str:
 
     Times are written ``yyyy-MM-dd HH:mm:ss``, NULLs as empty fields, and
     text exactly (trailing spaces kept). An empty report gives a header-only
-    file. The report has one row per passport and finding type and goes to a
-    single file, so it is numbered with one ordered window. Returns the path
-    of the written file; a failed write raises.
+    file. Rows are numbered in the order in which they reach the file, without
+    a sort. Returns the path of the written folder; a failed write raises.
     """
-    w = Window.orderBy("passport", "event_type")
-    numbered = report.select((F.row_number().over(w) - 1).alias(""), *REPORT_COLUMNS)
+    numbered = report.repartition(1).select(F.monotonically_increasing_id().alias(""), *REPORT_COLUMNS)
     out = f"{directory.rstrip('/')}/{name}.csv"
-    (numbered.coalesce(1).write.mode("overwrite")
+    (numbered.write.mode("overwrite")
      .options(header=True, timestampNTZFormat=EXPORT_TIME_FORMAT, ignoreLeadingWhiteSpace=False,
               ignoreTrailingWhiteSpace=False, emptyValue="", encoding="UTF-8")
      .csv(out))
-    if is_local_fs(out):
-        parts = [f for f in os.listdir(local_path(out)) if f.startswith("part-") and f.endswith(".csv")]
-        if len(parts) != 1:
-            raise RuntimeError(f"report export {out} produced {len(parts)} files")
     return out
 
 

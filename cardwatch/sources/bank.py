@@ -33,12 +33,13 @@ def read_bank_jdbc(spark: SparkSession, url: str, table: str, properties: dict |
     return spark.read.jdbc(url, table, properties=props)
 
 
-def key_prefix_predicates(column: str, digits: str = "0123456789") -> list[str]:
-    """Split a text key into one partition per leading character, plus one for the rest."""
-    preds = [f"substr({column}, 1, 1) = '{d}'" for d in digits]
-    listed = ", ".join(f"'{d}'" for d in digits)
-    preds.append(f"({column} IS NULL OR substr({column}, 1, 1) NOT IN ({listed}))")
-    return preds
+def key_ending_predicates(column: str, digits: int = 1) -> list[str]:
+    """Split a text key by its last digits into ``10 ** digits`` partitions, plus one for the rest.
+
+    A bank's numbers mostly start alike, so only their endings spread evenly. Trailing spaces don't count.
+    """
+    preds = [f"rtrim({column}) LIKE '%{ending:0{digits}d}'" for ending in range(10 ** digits)]
+    return [*preds, f"({column} IS NULL OR NOT ({' OR '.join(preds)}))"]
 
 
 def stage_clients(df: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from cardwatch.sinks.tables import export_report_csv, read_report_csv
+from cardwatch.sources.bank import key_ending_predicates
 from cardwatch.sources.transactions import parse_transactions, quarantine_transactions, read_transactions_csv
 
 
@@ -53,3 +54,10 @@ def test_empty_report_export_is_header_only(spark, tmp_path):
     part = [f for f in os.listdir(out) if f.startswith("part-")][0]
     assert open(os.path.join(out, part), encoding="utf-8").read() == ",event_dt,passport,fio,phone,event_type,report_dt\n"
     assert read_report_csv(spark, out).where(F.col("row_index").isNotNull()).count() == 0
+
+
+def test_key_endings_read_each_row_once(spark):
+    keys = spark.createDataFrame([("4081 17",), ("4081 20 ",), ("40817x",), ("7",), ("",), (None,)], "card string")
+    for digits, others in ((1, 3), (2, 4)):
+        assert keys.where(key_ending_predicates("card", digits)[-1]).count() == others
+    assert sum(keys.where(part).count() for part in key_ending_predicates("card")) == keys.count()
