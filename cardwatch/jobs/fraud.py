@@ -9,6 +9,8 @@ from cardwatch.jobs.warehouse_sql import WAREHOUSE_CTES
 from cardwatch.operators import report, rules
 from cardwatch.operators.sequence import number_rows
 from cardwatch.plans.model import FraudModel
+from cardwatch.session import new_run_dir
+from cardwatch.sinks.tables import export_json
 
 
 def transaction_mart(spark: SparkSession, root: str) -> DataFrame:
@@ -105,6 +107,12 @@ def blacklisted_clients(spark: SparkSession, root: str) -> DataFrame:
         "client_id", "passport_num", "listed_on", "entry_dt")
 
 
+def suspicious_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Clients with suspicious operations, exported as a file."""
+    clients = report.suspicious_clients(*FraudModel(spark, root).checked_operations())
+    return export_json(clients, f"{new_run_dir(spark, 'suspicious-clients')}/clients")
+
+
 TRANSACTION_MART_SQL = WAREHOUSE_CTES + """
 SELECT client_id, fio, passport_num, passport_valid_to, phone, acc_valid_to, card_num, trans_id, trans_date, amt,
        oper_result, terminal, terminal_city FROM mart
@@ -206,3 +214,19 @@ WHERE NOT EXISTS (SELECT 1 FROM arch p WHERE p.batch_date = c.previous_batch_dat
 BLACKLISTED_CLIENTS_SQL = WAREHOUSE_CTES + """
 SELECT c.client_id, c.passport_num, l.listed_on, l.entry_dt FROM bank_clients c JOIN listed l USING (passport_num)
 """
+
+SUSPICIOUS_CLIENTS_SQL = WAREHOUSE_CTES + """
+, broken AS (
+  SELECT f.*, CASE WHEN f.account_expired THEN '2' WHEN f.expired OR f.blacklisted THEN '1' END AS document_type,
+         CASE WHEN s.city_changed THEN '3' WHEN s.amount_drop > 0 AND s.oper_result LIKE '%REJECT%' THEN '4' END
+           AS sequence_type
+  FROM flagged f JOIN seq s ON s.card_num = f.card_num AND s.passport_num IS NOT DISTINCT FROM f.passport_num
+    AND s.trans_date = f.trans_date AND s.amt IS NOT DISTINCT FROM f.amt
+    AND s.terminal_city IS NOT DISTINCT FROM f.terminal_city
+)
+SELECT client_id, any_value(fio) AS fio, any_value(passport_num) AS passport_num, any_value(phone) AS phone,
+       list_sort(list_distinct(list(document_type) || list(sequence_type))) AS event_types,
+       list_sort(list(DISTINCT card_num)) AS cards, count(*) AS operations,
+       coalesce(sum(amt), 0)::DECIMAL(28,2) AS flagged_amt, min(trans_date) AS first_event, max(trans_date) AS last_event
+FROM broken WHERE document_type IS NOT NULL OR sequence_type IS NOT NULL GROUP BY client_id
+"""

@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
+from cardwatch.jobs.warehouse_sql import WAREHOUSE_CTES
 from cardwatch.plans import daily_load
-from cardwatch.plans.daily_load import LoadInterrupted, TableFeeds, load_summary, run_all_days, run_daily_load
+from cardwatch.plans.daily_load import (LandingFeeds, LoadInterrupted, TableFeeds, load_summary, missing_files,
+                                        run_all_days, run_daily_load)
 from cardwatch.plans.model import FraudModel
+from cardwatch.plans.recovery import recover_operations
 from cardwatch.plans.warehouse import PARTITIONED, Warehouse
 from cardwatch.session import new_run_dir
 from cardwatch.sinks.tables import export_name, export_report_csv, read_report_csv
+from cardwatch.sources.tables import read_table
+from cardwatch.sources.workbooks import renewed_workbooks, workbook_rows
 
 #: Which raw table feeds each staging table.
 STAGING_SOURCES = {"stg_transactions": "card_transactions", "stg_terminals": "terminal_snapshots",
@@ -75,6 +80,30 @@ def load_all_days(spark: SparkSession, root: str) -> DataFrame:
     return load_summary(wh)
 
 
+def load_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily job over whole files, text and workbooks; summarise each day and name the files it lacked.
+
+    A day's other files are loaded when one is missing.
+    """
+    wh = _warehouse(spark, "landed")
+    run_all_days(spark, wh, LandingFeeds(spark, read_table(spark, root, "landing_files"), root))
+    return load_summary(wh).join(missing_files(wh), "batch_date").select(
+        "batch_date", "missing", "facts_added", "passports_added", "terminals_added", "watermark", "report_rows")
+
+
+def xlsx_workbook_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write every workbook anew and return the rows read back from the new ones."""
+    path = f"{new_run_dir(spark, 'workbooks')}/files"
+    files = read_table(spark, root, "landing_files").where(F.col("path").endswith(".xlsx"))
+    renewed_workbooks(files).write.parquet(path)
+    return workbook_rows(spark.read.parquet(path))
+
+
+def recover_lost_operations(spark: SparkSession, root: str) -> DataFrame:
+    """Add operations that the loads dropped as late, or for their notation, to the facts; return the new report."""
+    return recover_operations(FraudModel(spark, root), _warehouse(spark, "recovery"))
+
+
 def rerun_daily_load(spark: SparkSession, root: str) -> DataFrame:
     """Load every day with a stop part-way through each load, restart it, then run finished days again.
 
@@ -118,3 +147,42 @@ def export_fraud_report_csv(spark: SparkSession, root: str) -> DataFrame:
     out_dir = new_run_dir(spark, "export")
     path = export_report_csv(m.fraud_report, out_dir, export_name(final))
     return read_report_csv(spark, path)
+
+
+RECOVER_LOST_OPERATIONS_SQL = WAREHOUSE_CTES + r"""
+, mended AS (
+  SELECT batch_date, trans_id, card AS card_num, oper_type, oper_result, terminal,
+         replace(regexp_replace(transaction_date, '^(\d{2})\.(\d{2})\.(\d{4})', '\3-\2-\1'), 'T', ' ') AS time_text,
+         replace(amount, '.', ',') AS amount
+  FROM vr WHERE reason IS NOT NULL
+),
+lost AS (
+  SELECT trans_id, trans_date, card_num, oper_type, amt, oper_result, terminal
+  FROM (SELECT * FROM parsed EXCEPT ALL SELECT * FROM facts)
+  UNION
+  SELECT trans_id, try_strptime(time_text, '%Y-%m-%d %H:%M:%S'), card_num, oper_type,
+         TRY_CAST(replace(amount, ',', '.') AS DECIMAL(18,2)), oper_result, terminal
+  FROM mended
+  WHERE regexp_full_match(time_text, '\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+    AND try_strptime(time_text, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+    AND (amount IS NULL OR regexp_full_match(amount, '\d+(,\d{1,2})?'))
+),
+added AS (
+  SELECT client_id, concat(last_name, ' ', first_name, ' ', patronymic) AS fio, c.passport_num, phone, trans_date,
+         coalesce(trans_date > acc_valid_to::TIMESTAMP, false) AS account_expired,
+         coalesce(trans_date > passport_valid_to::TIMESTAMP, false) AS expired,
+         c.passport_num IN (SELECT passport_num FROM listed) AS blacklisted
+  FROM lost JOIN known_cards ON card_key = trim(lost.card_num) JOIN bank_clients c USING (client_id)
+  WHERE oper_type IN ('PAYMENT', 'WITHDRAW') AND trans_id NOT IN (SELECT trans_id FROM facts)
+),
+findings AS (
+  SELECT *, CASE WHEN account_expired THEN '2' WHEN expired OR blacklisted THEN '1' END AS event_type
+  FROM (SELECT passport_num, fio, phone, trans_date, account_expired, expired, blacklisted, false AS recovered FROM flagged
+        UNION ALL SELECT passport_num, fio, phone, trans_date, account_expired, expired, blacklisted, true FROM added)
+)
+SELECT max(trans_date) AS event_dt, passport_num AS passport, max(fio) AS fio, max(phone) AS phone, event_type,
+       max(trans_date) AS report_dt,
+       CASE WHEN bool_and(recovered) THEN 'new'
+            WHEN max(trans_date) > max(trans_date) FILTER (WHERE NOT recovered) THEN 'later' ELSE 'same' END AS change
+FROM findings WHERE event_type IS NOT NULL GROUP BY passport_num, event_type
+"""

@@ -8,11 +8,16 @@ binary order (each taken on its own), and ``report_dt`` equals ``event_dt``.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators.rules import document_event_type, sequence_event_type
 
+#: Mart rows that agree in these collapse into one operation.
+OPERATION_KEY = ("card_num", "passport_num", "trans_date", "amt", "terminal_city")
 REPORT_COLUMNS = ("event_dt", "passport", "fio", "phone", "event_type", "report_dt")
 
 
@@ -50,6 +55,38 @@ def fraud_report(flagged: DataFrame, sequence: DataFrame | None = None, rules: t
     return report
 
 
+def changed_report(findings: DataFrame) -> DataFrame:
+    """The report over findings marked ``recovered`` or not, and how the recovered ones ``change`` it."""
+    before = F.max(F.when(~F.col("recovered"), F.col("trans_date")))
+    after = F.max("trans_date")
+    change = F.when(before.isNull(), "new").when(after > before, "later").otherwise("same")
+    rows = findings.groupBy("passport_num", "event_type").agg(
+        after.alias("event_dt"), F.max("fio").alias("fio"), F.max("phone").alias("phone"), change.alias("change"))
+    return rows.select("event_dt", F.col("passport_num").alias("passport"), "fio", "phone", "event_type",
+                       F.col("event_dt").alias("report_dt"), "change")
+
+
+def suspicious_clients(flagged: DataFrame, sequence: DataFrame) -> DataFrame:
+    """One row per client with operations that break a rule: which rules, on which cards, when and for how much.
+
+    A mart row breaks rule 3 or 4 if the operation does that it collapses into. A row that breaks two rules counts once.
+    """
+    found = sequence_findings(sequence).select(*[F.col(c).alias(f"_{c}") for c in OPERATION_KEY],
+                                               F.col("event_type").alias("sequence_type"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in OPERATION_KEY])
+    broken = (flagged.withColumn("document_type", document_event_type()).join(found, same, "left")
+              .where("document_type IS NOT NULL OR sequence_type IS NOT NULL"))
+    types = [F.max(F.when(F.col(column) == rule, F.lit(rule)))
+             for rule, column in (("1", "document_type"), ("2", "document_type"),
+                                  ("3", "sequence_type"), ("4", "sequence_type"))]
+    return broken.groupBy("client_id").agg(
+        F.max("fio").alias("fio"), F.max("passport_num").alias("passport_num"), F.max("phone").alias("phone"),
+        F.array_compact(F.array(*types)).alias("event_types"),
+        F.sort_array(F.collect_set("card_num")).alias("cards"), F.count(F.lit(1)).alias("operations"),
+        F.coalesce(F.sum("amt"), F.lit(0)).cast("decimal(28,2)").alias("flagged_amt"),
+        F.min("trans_date").alias("first_event"), F.max("trans_date").alias("last_event"))
+
+
 def daily_report_archive(flagged: DataFrame, batch_dates: DataFrame) -> DataFrame:
     """The report as it stood after each daily load.
 

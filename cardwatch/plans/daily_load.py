@@ -2,7 +2,7 @@
 
 One day's load, in order:
 
-1. skip the day if its transactions file is already in the ledger;
+1. skip the day if one of its files is already in the ledger;
 2. read the watermark stored by earlier days;
 3. stage the day's files and the bank extracts (staging is overwritten);
 4. quarantine invalid transaction rows;
@@ -24,6 +24,7 @@ import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,12 @@ from cardwatch.functions import midnight
 from cardwatch.operators import mart, report, rules
 from cardwatch.operators.dimensions import insert_new_keys, terminal_cities
 from cardwatch.plans.warehouse import Warehouse
-from cardwatch.schemas import RAW_TRANSACTIONS
+from cardwatch.session import new_run_dir
 from cardwatch.sinks.tables import export_name, export_report_csv, overwrite_table, write_batch_partition
 from cardwatch.sources import bank, snapshots, transactions
-from cardwatch.sources.batches import discover_daily_batches
+from cardwatch.sources.batches import FILE_PREFIXES, batches_from_listing, discover_daily_batches, list_landed_files
 from cardwatch.sources.tables import read_table
+from cardwatch.sources.workbooks import sheet_table
 
 STEPS = ("staged", "quarantined", "facts", "dimensions", "watermark", "report", "ledger")
 
@@ -109,55 +111,34 @@ class TableFeeds:
         return [Batch(r.batch_date, r.transactions_file, r.terminals_file, r.blacklist_file) for r in rows]
 
 
-class LandingFeeds:
-    """Daily files from a landing folder: transactions as text files, terminals and blacklist as workbooks.
+class LandingFeeds(TableFeeds):
+    """Daily files whole, as a landing folder or a table of files holds them: text files and workbooks.
 
-    The bank tables are passed in as DataFrames, typically from
-    :func:`cardwatch.sources.bank.read_bank_jdbc`.
+    ``files`` has a path and the content of each file. They are unpacked once into a run folder, one partition per
+    file name, so each day's load reads only its own rows. The bank tables are read from ``root``.
     """
 
-    def __init__(self, spark: SparkSession, landing_dir: str, clients: DataFrame, accounts: DataFrame,
-                 cards: DataFrame):
-        self.spark, self.landing_dir = spark, landing_dir.rstrip("/")
-        self._clients, self._accounts, self._cards = clients, accounts, cards
+    TABLES = {
+        "transactions": ("card_transactions", transactions.unpack_transactions),
+        "terminals": ("terminal_snapshots", partial(sheet_table, sheet="terminals")),
+        "blacklist": ("passport_blacklist", partial(sheet_table, sheet="blacklist")),
+    }
+
+    def __init__(self, spark: SparkSession, files: DataFrame, root: str):
+        super().__init__(spark, root)
+        self._listing = list_landed_files(files)
+        self._unpacked, self._schemas = new_run_dir(spark, "unpacked"), {}
+        for kind, (table, unpack) in self.TABLES.items():
+            rows = unpack(files.where(F.substring_index("path", "/", -1).startswith(FILE_PREFIXES[kind])))
+            rows.write.partitionBy("source_file").parquet(f"{self._unpacked}/{table}")
+            self._schemas[table] = rows.schema
 
-    def _path(self, name: str) -> str:
-        return f"{self.landing_dir}/{name}"
-
-    def transactions(self, name: str | None) -> DataFrame:
-        if name is None:
-            return self.spark.createDataFrame([], RAW_TRANSACTIONS).withColumn("source_file", F.lit(None).cast("string"))
-        return read_transactions_csv(self.spark, self._path(name))
-
-    def terminals(self, name: str | None) -> DataFrame:
-        columns = ("terminal_id", "terminal_type", "terminal_city", "terminal_address")
-        if name is None:
-            return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in ("source_file", *columns)))
-        return read_workbooks(self.spark, self.landing_dir, "terminals", columns, name)
-
-    def blacklist(self, name: str | None) -> DataFrame:
-        if name is None:
-            return self.spark.createDataFrame([], "source_file string, entry_dt date, passport_num string")
-        return read_blacklist_workbooks(self.spark, self.landing_dir, name)
-
-    def clients(self) -> DataFrame:
-        return self._clients
-
-    def accounts(self) -> DataFrame:
-        return self._accounts
-
-    def cards(self) -> DataFrame:
-        return self._cards
-
-    def file_name(self, kind: str, day: dt.date) -> str | None:
-        b = {x.batch_date: x for x in self.batches()}.get(day)
-        return getattr(b, f"{kind}_file") if b else None
+    def _file(self, table: str, name: str | None) -> DataFrame:
+        rows = self.spark.read.schema(self._schemas[table]).parquet(f"{self._unpacked}/{table}")
+        return rows.where(F.col("source_file") == F.lit(name))
 
     def batches(self) -> list[Batch]:
-        from cardwatch.sources.batches import batches_from_listing, list_landed_files
-        listing = list_landed_files(self.spark, self.landing_dir).withColumn(
-            "path", F.regexp_extract("path", r"([^/]+)$", 1))
-        rows = batches_from_listing(listing).where(F.col("batch_date").isNotNull()).orderBy("batch_date").collect()
+        rows = batches_from_listing(self._listing).orderBy("batch_date").collect()
         return [Batch(r.batch_date, r.transactions_file, r.terminals_file, r.blacklist_file) for r in rows]
 
 
@@ -199,7 +180,7 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
     """
     day = batch.batch_date
     hook = on_step or (lambda step, d: None)
-    if batch.transactions_file and batch.transactions_file in wh.consumed_files():
+    if wh.consumed_files().intersection(name for name, _ in batch.files()):
         return {"batch_date": day, "skipped": True}
     wm_before = None if first else wh.stored_watermark(day)
 
@@ -230,7 +211,7 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
     _parallel(lambda: write_batch_partition(_tag(quarantine, day), wh.path("stg_quarantine")), newest)
     day_max = found["max"]
     candidates = [w for w in (wm_before, day_max) if w is not None]
-    wm_after = max(candidates) if candidates else None
+    wm_after = max(candidates) if candidates else wh.stored_watermark(day)
     hook("quarantined", day)
 
     # 5. facts
@@ -315,6 +296,13 @@ def run_all_days(spark: SparkSession, wh: Warehouse, feeds, on_step=None, alerts
     return out
 
 
+def missing_files(wh: Warehouse) -> DataFrame:
+    """Per loaded day: the kinds of file that it lacked."""
+    kinds = F.array(*[F.lit(kind) for kind in FILE_PREFIXES])
+    return wh.read("meta_ledger").groupBy("batch_date").agg(
+        F.array_except(kinds, F.collect_set("kind")).alias("missing"))
+
+
 def load_summary(wh: Warehouse) -> DataFrame:
     """Per loaded day: facts, passports and terminals added, the watermark and the report size."""
     def counted(name, alias):

@@ -151,9 +151,11 @@ class FraudModel:
     def transaction_mart(self) -> DataFrame:
         return self.mart()
 
-    def flagged(self, keep: tuple[str, ...] = ()) -> DataFrame:
+    def flagged(self, keep: tuple[str, ...] = (), operations: DataFrame | None = None) -> DataFrame:
+        """The mart with the flags of rules 1 and 2, over the facts or other ``operations``."""
         marked = rules.mark_blacklisted(self.holders, self.listed)
-        return rules.flag_operations(mart.transaction_mart(marked, self.fact_transactions, self.terminal_cities, keep))
+        operations = self.fact_transactions if operations is None else operations
+        return rules.flag_operations(mart.transaction_mart(marked, operations, self.terminal_cities, keep))
 
     @cached_property
     def collapsed(self) -> DataFrame:
@@ -167,14 +169,16 @@ class FraudModel:
     def fraud_report(self) -> DataFrame:
         return report.fraud_report(self.flagged())
 
-    @cached_property
-    def fraud_report_all_rules(self) -> DataFrame:
-        """Both families of rules over one mart, which is written once."""
+    def checked_operations(self) -> tuple[DataFrame, DataFrame]:
+        """The flagged mart, written once, and the operation sequence built on it."""
         path = f"{new_run_dir(self.spark, 'mart')}/flagged"
         self.flagged().write.parquet(path)
         flagged = self.spark.read.parquet(path)
-        sequence = rules.card_operation_sequence(rules.collapse_operations(flagged))
-        return report.fraud_report(flagged, sequence, rules=(1, 2, 3, 4))
+        return flagged, rules.card_operation_sequence(rules.collapse_operations(flagged))
+
+    @cached_property
+    def fraud_report_all_rules(self) -> DataFrame:
+        return report.fraud_report(*self.checked_operations(), rules=(1, 2, 3, 4))
 
     @cached_property
     def daily_report_archive(self) -> DataFrame:

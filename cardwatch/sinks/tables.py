@@ -57,3 +57,9 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
                    encoding="UTF-8")
           .csv(path))
     return df.withColumn("row_index", F.col("row_index").cast("int"))
+
+
+def export_json(df: DataFrame, path: str) -> DataFrame:
+    """Write rows with lists in them as one file of JSON lines; return the file read back."""
+    df.repartition(1).write.json(path)
+    return df.sparkSession.read.schema(df.schema).json(path)

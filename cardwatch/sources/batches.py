@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import batch_date_of
 
-KINDS = ("transactions", "terminals", "blacklist")
+#: How the names of each kind of file begin.
+FILE_PREFIXES = {"transactions": "transactions_", "terminals": "terminals_", "blacklist": "passport_blacklist_"}
 
 
 def _files(df: DataFrame, kind: str) -> DataFrame:
@@ -29,23 +30,25 @@ def discover_daily_batches(transactions: DataFrame, terminals: DataFrame, blackl
                        complete.alias("complete"))
 
 
-def list_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """List files in a landing folder by kind and day, without reading their content."""
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_dir)
-               .select("path"))
-    name = F.regexp_extract("path", r"([^/]+)$", 1)
-    kind = (F.when(name.startswith("transactions_"), F.lit("transactions"))
-            .when(name.startswith("terminals_"), F.lit("terminals"))
-            .when(name.startswith("passport_blacklist_"), F.lit("blacklist")))
-    return listing.select("path", name.alias("file_name"), kind.alias("kind"),
-                          batch_date_of(name).alias("batch_date")).where(F.col("kind").isNotNull())
+def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The files of a landing folder and its subfolders, whole: path and content."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_dir)
+            .select("path", "content"))
+
+
+def list_landed_files(files: DataFrame) -> DataFrame:
+    """Files by name, kind and day, without reading their content; files of the same name are one."""
+    name = F.substring_index("path", "/", -1)
+    kind = F.coalesce(*[F.when(name.startswith(prefix), F.lit(kind)) for kind, prefix in FILE_PREFIXES.items()])
+    return (files.select(name.alias("file_name"), kind.alias("kind"), batch_date_of(name).alias("batch_date"))
+            .where("kind IS NOT NULL AND batch_date IS NOT NULL").distinct())
 
 
 def batches_from_listing(listing: DataFrame) -> DataFrame:
-    """Pivot a landing listing into one row per day with the path of each kind."""
-    pivot = listing.groupBy("batch_date").pivot("kind", list(KINDS)).agg(F.first("path"))
+    """Pivot a landing listing into one row per day with the file of each kind."""
+    pivot = listing.groupBy("batch_date").pivot("kind", list(FILE_PREFIXES)).agg(F.min("file_name"))
     complete = F.lit(True)
-    for k in KINDS:
+    for k in FILE_PREFIXES:
         complete = complete & F.col(k).isNotNull()
-    return pivot.select("batch_date", *[F.col(k).alias(f"{k}_file") for k in KINDS],
+    return pivot.select("batch_date", *[F.col(k).alias(f"{k}_file") for k in FILE_PREFIXES],
                         complete.alias("complete"))

@@ -9,7 +9,7 @@ Valid rows become typed operations; the rest are set aside with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions import amount_is_valid, batch_date_of, parse_decimal_comma, parse_timestamp
@@ -34,6 +34,36 @@ def read_transactions_csv(spark: SparkSession, paths: str | list[str]) -> DataFr
     return df.withColumn("source_file", name)
 
 
+def unpack_transactions(files: DataFrame) -> DataFrame:
+    """Raw rows of whole transactions files (path, content), tagged with ``source_file``.
+
+    The header, and with it a byte-order mark, is skipped; an empty or missing field is NULL. For files too large to
+    be one value, use :func:`read_transactions_csv`.
+    """
+    lines = files.select(F.substring_index("path", "/", -1).alias("source_file"),
+                         F.posexplode(F.split(F.col("content").cast("string"), r"\r?\n")).alias("number", "line"))
+    fields = F.split("line", ";")
+    return lines.where("number > 0 AND line != ''").select("source_file", *[
+        F.nullif(F.get(fields, F.lit(i)), F.lit("")).alias(name)
+        for i, name in enumerate(RAW_TRANSACTIONS.fieldNames())])
+
+
+def mended_time() -> Column:
+    """The time as text, with ``dd.MM.yyyy`` turned into ``yyyy-MM-dd`` and a ``T`` before the hour into a space."""
+    iso = F.regexp_replace("transaction_date", r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4})", "$3-$2-$1")
+    return F.regexp_replace(iso, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T", "$1 ")
+
+
+def mended_amount() -> Column:
+    """The amount as text, with a decimal comma instead of a dot."""
+    return F.translate("amount", ".", ",")
+
+
+def parses_when_mended() -> Column:
+    """Whether a rejected row is valid but for its notation."""
+    return parse_timestamp(mended_time()).isNotNull() & amount_is_valid(mended_amount())
+
+
 def validate_transactions(raw: DataFrame) -> DataFrame:
     """Attach the parsed fields and a rejection reason (NULL for valid rows) to raw rows."""
     trans_date = parse_timestamp("transaction_date")
