@@ -171,12 +171,14 @@ def report_as_of(wh: Warehouse, day: dt.date, rule_set: tuple[int, ...] = (1, 2)
 
 def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, first: bool,
                    on_step: Callable[[str, dt.date], None] | None = None,
-                   transactions_raw: DataFrame | None = None, alerts: bool = False) -> dict:
+                   transactions_raw: DataFrame | None = None, alerts: bool = False,
+                   rule_set: tuple[int, ...] = (1, 2)) -> dict:
     """Load one day. Returns a summary dict; ``skipped`` is true when the ledger already has the day.
 
     ``transactions_raw`` replaces the feed's transactions file (a streaming
     micro-batch passes its rows here). ``alerts`` also writes the day's
     per-operation alerts for rules 1 and 2 with the blacklist known that day.
+    The report covers the rules of ``rule_set``.
     """
     day = batch.batch_date
     hook = on_step or (lambda step, d: None)
@@ -253,7 +255,7 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
     hook("watermark", day)
 
     # 8. report, archive and export
-    rep = report_as_of(wh, day)
+    rep = report_as_of(wh, day, rule_set)
     overwrite_table(rep, wh.path("rep_fraud"))
     current = spark.read.parquet(wh.path("rep_fraud"))
     exported = {}
@@ -287,12 +289,14 @@ def document_alerts(wh: Warehouse, day: dt.date) -> DataFrame:
     return _tag(f.select("trans_id", "trans_date", "passport_num", "card_num", "event_type"), day)
 
 
-def run_all_days(spark: SparkSession, wh: Warehouse, feeds, on_step=None, alerts: bool = False) -> list[dict]:
+def run_all_days(spark: SparkSession, wh: Warehouse, feeds, on_step=None, alerts: bool = False,
+                 rule_set: tuple[int, ...] = (1, 2)) -> list[dict]:
     """Initialise the warehouse if needed, then load every delivered day in date order."""
     wh.init()
     out = []
     for i, batch in enumerate(feeds.batches()):
-        out.append(run_daily_load(spark, wh, feeds, batch, first=(i == 0), on_step=on_step, alerts=alerts))
+        out.append(run_daily_load(spark, wh, feeds, batch, first=(i == 0), on_step=on_step, alerts=alerts,
+                                  rule_set=rule_set))
     return out
 
 

@@ -48,3 +48,14 @@ def test_daily_load_equals_model_and_survives_restarts(spark, sf001, tmp_path):
     for name in TABLES:
         assert rows_of(restarted.read(name)) == rows_of(clean.read(name)), name
     assert rows_of(load_summary(restarted)) == rows_of(load_summary(clean))
+
+
+def test_daily_report_covers_the_chosen_rules(spark, sf001, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "rules"))
+    wh.init()
+    feeds = TableFeeds(spark, sf001)
+    first = feeds.batches()[0]
+    run_daily_load(spark, wh, feeds, first, first=True, rule_set=(1, 2, 3, 4))
+    report = rows_of(wh.read("rep_fraud"))
+    assert report == rows_of(FraudModel(spark, sf001, until=str(first.batch_date)).fraud_report_all_rules)
+    assert report != rows_of(FraudModel(spark, sf001, until=str(first.batch_date)).fraud_report)
