@@ -2,19 +2,22 @@
 
 One day's load, in order:
 
-1. skip the day if one of its files is already in the ledger;
+1. skip the day if all its files are already in the ledger;
 2. read the watermark stored by earlier days;
 3. stage the day's files and the bank extracts (staging is overwritten);
 4. quarantine invalid transaction rows;
 5. append facts newer than the watermark and blacklist passports not listed before;
-6. insert unseen dimension keys with audit stamps;
+6. insert dimension keys that no other day holds, with audit stamps;
 7. store the new watermark (never lower than the old one), after the facts;
 8. rebuild the report from all history, archive it for the day and export it as CSV;
 9. record the consumed files in the ledger.
 
+A file that arrives after its day was loaded has the day loaded again. Tables fed by files that are no longer
+delivered keep their rows, later days keep what they stored, and their reports are rebuilt.
+
 Every write replaces only the day's own ``batch_date`` partition (or, for
-staging and the current report, the whole table), and prior state is read
-from earlier days' partitions only, so a day stopped at any point can simply
+staging and the current report, the whole table), and stored state is read
+from other days' partitions, so a day stopped at any point can simply
 be run again. Independent writes of one step run as concurrent Spark jobs.
 """
 
@@ -40,6 +43,7 @@ from cardwatch.sources.batches import FILE_PREFIXES, batches_from_listing, disco
 from cardwatch.sources.tables import read_table
 from cardwatch.sources.workbooks import sheet_table
 
+ONE_DAY = dt.timedelta(days=1)
 STEPS = ("staged", "quarantined", "facts", "dimensions", "watermark", "report", "ledger")
 
 
@@ -169,21 +173,40 @@ def report_as_of(wh: Warehouse, day: dt.date, rule_set: tuple[int, ...] = (1, 2)
     return report.fraud_report(flagged, seq, rule_set)
 
 
+def write_report(wh: Warehouse, day: dt.date, watermark: dt.datetime, rule_set: tuple[int, ...], alerts: bool) -> str:
+    """Make the report as of a day the current one, archive it for the day and export it; returns the export's path."""
+    overwrite_table(report_as_of(wh, day, rule_set), wh.path("rep_fraud"))
+    current = wh.spark.read.parquet(wh.path("rep_fraud"))
+    exported = {}
+
+    def export():
+        exported["path"] = export_report_csv(current, wh.path("exports"), export_name(watermark))
+
+    writes = [lambda: write_batch_partition(_tag(current, day), wh.path("rep_fraud_daily")), export]
+    if alerts:
+        writes.append(lambda: write_batch_partition(document_alerts(wh, day), wh.path("alerts_documents")))
+    _parallel(*writes)
+    return exported["path"]
+
+
 def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, first: bool,
                    on_step: Callable[[str, dt.date], None] | None = None,
                    transactions_raw: DataFrame | None = None, alerts: bool = False,
-                   rule_set: tuple[int, ...] = (1, 2)) -> dict:
-    """Load one day. Returns a summary dict; ``skipped`` is true when the ledger already has the day.
+                   rule_set: tuple[int, ...] = (1, 2), until: dt.date | None = None) -> dict:
+    """Load one day. Returns a summary dict; ``skipped`` is true when the ledger already has all its files.
 
     ``transactions_raw`` replaces the feed's transactions file (a streaming
     micro-batch passes its rows here). ``alerts`` also writes the day's
     per-operation alerts for rules 1 and 2 with the blacklist known that day.
-    The report covers the rules of ``rule_set``.
+    The report covers the rules of ``rule_set``. Reports of later days that are already loaded are rebuilt up to
+    ``until``, a day whose own load follows and rebuilds the rest.
     """
     day = batch.batch_date
     hook = on_step or (lambda step, d: None)
-    if wh.consumed_files().intersection(name for name, _ in batch.files()):
+    ledger = wh.read("meta_ledger").collect()
+    if {name for name, _ in batch.files()} <= {r.file_name for r in ledger}:
         return {"batch_date": day, "skipped": True}
+    later = sorted({r.batch_date for r in ledger if r.batch_date > day})
     wm_before = None if first else wh.stored_watermark(day)
 
     # 3. stage
@@ -211,25 +234,28 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
         found["max"] = stg.where(F.col("reason").isNull()).agg(F.max("trans_date")).first()[0]
 
     _parallel(lambda: write_batch_partition(_tag(quarantine, day), wh.path("stg_quarantine")), newest)
-    day_max = found["max"]
-    candidates = [w for w in (wm_before, day_max) if w is not None]
-    wm_after = max(candidates) if candidates else wh.stored_watermark(day)
+    # Without transactions the day keeps the watermark of an earlier load.
+    day_max = found["max"] or wh.stored_watermark(day + ONE_DAY)
+    wm_after = max(w for w in (wm_before, day_max) if w is not None)
     hook("quarantined", day)
 
     # 5. facts
     valid = stg.where(F.col("reason").isNull())
     if not first and wm_before is not None:
         valid = valid.where(F.col("trans_date") > F.lit(wm_before))
-    facts = _tag(valid.select(*transactions.TYPED_COLUMNS[1:]), day)
+    facts = valid.select(*transactions.TYPED_COLUMNS[1:])
+    if later:
+        # Later files may have repeated the day's operations while it lacked them.
+        facts = facts.exceptAll(wh.read("fact_transactions").where(F.col("batch_date") > F.lit(day)).select(facts.columns))
     bl = spark.read.parquet(wh.path("stg_blacklist"))
     if not first:
         newer = F.col("entry_dt").isNotNull()
         if wm_before is not None:
             newer = newer & (midnight("entry_dt") > F.lit(wm_before))
         bl = bl.where(newer)
-    new_passports = bl.join(wh.before("fact_passport_blacklist", day).select("passport_num").distinct(),
+    new_passports = bl.join(wh.besides("fact_passport_blacklist", day).select("passport_num").distinct(),
                             "passport_num", "left_anti")
-    _parallel(lambda: write_batch_partition(facts, wh.path("fact_transactions")),
+    _parallel(lambda: write_batch_partition(_tag(facts, day), wh.path("fact_transactions")),
               lambda: write_batch_partition(_tag(new_passports.select("passport_num", "entry_dt"), day),
                                             wh.path("fact_passport_blacklist")))
     hook("facts", day)
@@ -243,7 +269,7 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
 
     def load_dim(dim_name, stg_name, key, stamps):
         stage = spark.read.parquet(wh.path(stg_name))
-        new = insert_new_keys(wh.before(dim_name, day), stage, key, stage.columns, batch_time if stamps else None)
+        new = insert_new_keys(wh.besides(dim_name, day), stage, key, stage.columns, batch_time if stamps else None)
         write_batch_partition(_tag(new, day), wh.path(dim_name))
 
     _parallel(*[lambda s=s: load_dim(*s) for s in specs])
@@ -255,27 +281,19 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
     hook("watermark", day)
 
     # 8. report, archive and export
-    rep = report_as_of(wh, day, rule_set)
-    overwrite_table(rep, wh.path("rep_fraud"))
-    current = spark.read.parquet(wh.path("rep_fraud"))
-    exported = {}
-
-    def export():
-        stamp = wm_after or dt.datetime.combine(day, dt.time())
-        exported["path"] = export_report_csv(current, wh.path("exports"), export_name(stamp))
-
-    writes = [lambda: write_batch_partition(_tag(current, day), wh.path("rep_fraud_daily")), export]
-    if alerts:
-        writes.append(lambda: write_batch_partition(document_alerts(wh, day), wh.path("alerts_documents")))
-    _parallel(*writes)
+    exported = write_report(wh, day, wm_after, rule_set, alerts)
+    for date in later:
+        if until is None or date < until:
+            write_report(wh, date, wh.stored_watermark(date + ONE_DAY), rule_set, alerts)
     hook("report", day)
 
     # 9. ledger
-    ledger = spark.createDataFrame([(f, k, day) for f, k in batch.files()], wh.schema("meta_ledger"))
-    write_batch_partition(ledger, wh.path("meta_ledger"))
+    files = {r.file_name: r.kind for r in ledger if r.batch_date == day} | dict(batch.files())
+    write_batch_partition(spark.createDataFrame([(f, k, day) for f, k in files.items()], wh.schema("meta_ledger")),
+                          wh.path("meta_ledger"))
     hook("ledger", day)
     return {"batch_date": day, "skipped": False, "watermark_before": wm_before, "watermark_after": wm_after,
-            "export": exported.get("path")}
+            "export": exported}
 
 
 def document_alerts(wh: Warehouse, day: dt.date) -> DataFrame:
@@ -293,10 +311,16 @@ def run_all_days(spark: SparkSession, wh: Warehouse, feeds, on_step=None, alerts
                  rule_set: tuple[int, ...] = (1, 2)) -> list[dict]:
     """Initialise the warehouse if needed, then load every delivered day in date order."""
     wh.init()
+    batches, consumed = feeds.batches(), wh.consumed_files()
+    waiting = [b.batch_date for b in batches if not {name for name, _ in b.files()} <= consumed]
+    start = wh.read("meta_ledger").agg(F.min("batch_date")).first()[0]
     out = []
-    for i, batch in enumerate(feeds.batches()):
-        out.append(run_daily_load(spark, wh, feeds, batch, first=(i == 0), on_step=on_step, alerts=alerts,
-                                  rule_set=rule_set))
+    for i, batch in enumerate(batches):
+        day = batch.batch_date
+        # Days loaded earlier may have left the folder.
+        first = i == 0 and (start is None or day <= start)
+        out.append(run_daily_load(spark, wh, feeds, batch, first=first, on_step=on_step, alerts=alerts,
+                                  rule_set=rule_set, until=min((d for d in waiting if d > day), default=None)))
     return out
 
 

@@ -2,9 +2,9 @@
 
 A warehouse is a folder of Parquet tables. Tables written per batch are
 partitioned by ``batch_date``; staging tables and the current report are
-overwritten whole. Prior state for a day D is always read from partitions
-with ``batch_date < D``, so a day that is run again (after a stop, or twice)
-sees exactly the inputs of its first run and rewrites the same output.
+overwritten whole. A day's load never reads the partitions that it writes
+itself, so a day that is run again after a stop sees exactly the inputs of
+its first run and rewrites the same output.
 """
 
 from __future__ import annotations
@@ -60,6 +60,10 @@ class Warehouse:
         """Rows written by days before ``batch_date`` (the state a day's load builds on)."""
         return self.read(name).where(F.col("batch_date") < F.lit(batch_date))
 
+    def besides(self, name: str, batch_date) -> DataFrame:
+        """Rows written by all other days; later ones exist where a day's files arrived late."""
+        return self.read(name).where(F.col("batch_date") != F.lit(batch_date))
+
     def upto(self, name: str, batch_date) -> DataFrame:
         return self.read(name).where(F.col("batch_date") <= F.lit(batch_date))
 

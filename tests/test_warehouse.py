@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from cardwatch.plans.daily_load import LoadInterrupted, STEPS, TableFeeds, load_summary, run_daily_load
+from cardwatch.plans.daily_load import (Batch, LoadInterrupted, STEPS, TableFeeds, load_summary, run_all_days,
+                                        run_daily_load)
 from cardwatch.plans.model import FraudModel
 from cardwatch.plans.warehouse import Warehouse
 from tests.helpers import rows_of
@@ -59,3 +60,37 @@ def test_daily_report_covers_the_chosen_rules(spark, sf001, tmp_path):
     report = rows_of(wh.read("rep_fraud"))
     assert report == rows_of(FraudModel(spark, sf001, until=str(first.batch_date)).fraud_report_all_rules)
     assert report != rows_of(FraudModel(spark, sf001, until=str(first.batch_date)).fraud_report)
+
+
+class Delivered(TableFeeds):
+    """Feeds with a chosen list of delivered files."""
+
+    def __init__(self, spark, root, batches):
+        super().__init__(spark, root)
+        self._delivered = batches
+
+    def batches(self):
+        return self._delivered
+
+
+def test_files_that_arrive_late_are_loaded(spark, sf001, tmp_path):
+    one, two, three = TableFeeds(spark, sf001).batches()[:3]
+    whole, late = Warehouse(spark, str(tmp_path / "whole")), Warehouse(spark, str(tmp_path / "late"))
+    run_all_days(spark, whole, Delivered(spark, sf001, [one, two, three]))
+    day = two.batch_date
+    run_all_days(spark, late, Delivered(spark, sf001, [one, Batch(day, None, two.terminals_file, None), three]))
+    # The files loaded before are gone from the folder by now.
+    arrived = Delivered(spark, sf001, [Batch(day, two.transactions_file, None, two.blacklist_file)])
+    assert not run_all_days(spark, late, arrived)[0]["skipped"]
+    assert run_all_days(spark, late, arrived)[0]["skipped"]
+
+    for name in ("dim_terminals", "dim_clients", "meta_ledger"):
+        columns = [c for c in whole.read(name).columns if c != "create_dt"]
+        assert rows_of(late.read(name).select(columns)) == rows_of(whole.read(name).select(columns)), name
+    for name, key in (("fact_transactions", "trans_id"), ("fact_passport_blacklist", "passport_num")):
+        expected, got = (rows_of(wh.read(name).select(key)) for wh in (whole, late))
+        assert expected and not expected - got, name
+        assert all(n == expected.get(k, n) for k, n in got.items()), name
+    last = late.read("rep_fraud_daily").where(F.col("batch_date") == F.lit(three.batch_date)).drop("batch_date")
+    assert rows_of(last) == rows_of(late.read("rep_fraud"))
+    assert len(rows_of(late.read("rep_fraud"))) >= len(rows_of(whole.read("rep_fraud"))) > 0
