@@ -73,24 +73,26 @@ def scan_unseen(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "blobs")
-    texts = docs.select("doc_id", whole_text("text").alias("text"))
-    texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("blob_id")).write.parquet(f"{run}/addresses")
+    texts = docs.select("doc_id", whole_text("text").alias("text")).withColumn("blob_id", F.unhex(F.sha2("text", 256)))
+    texts.select("doc_id", "blob_id").write.parquet(f"{run}/addresses")
     addresses = spark.read.parquet(f"{run}/addresses")
 
     spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)
     done = (spark.read.schema(LEDGER).parquet(ledger).select("blob_id", F.explode("scans").alias("scan"))
             .groupBy("blob_id").agg(F.collect_set(F.struct("scan.kind", "scan.version")).alias("done")))
     wanted = F.array(*(F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules))
-    unseen = (addresses.groupBy("blob_id").agg(F.min("doc_id").alias("doc_id")).join(done, "blob_id", "left")
+    unseen = (addresses.groupBy("blob_id").agg(F.min("doc_id").alias("holder")).join(done, "blob_id", "left")
               .withColumn("todo", F.when(F.col("done").isNull(), wanted).otherwise(F.array_except(wanted, "done")))
-              .where(F.size("todo") > 0).select("blob_id", "doc_id", "todo"))
+              .where(F.size("todo") > 0).select(F.col("blob_id").alias("address"), "holder", "todo"))
 
     def scan(rule: Rule) -> Column:
         key = F.struct(F.lit(rule.kind).alias("kind"), F.lit(rule.version).alias("version"))
         return F.when(F.array_contains("todo", key), F.struct(key["kind"].alias("kind"), key["version"].alias("version"),
                                                               spans(F.col("text"), rule).alias("spans")))
 
-    (unseen.hint("merge").join(texts, "doc_id").select("blob_id", F.array_compact(F.array(*map(scan, rules))).alias("scans"))
+    # A document may have several texts, and the only holder of a text may have no id.
+    held = (F.col("address") == F.col("blob_id")) & F.col("holder").eqNullSafe(F.col("doc_id"))
+    (unseen.hint("merge").join(texts, held).select("blob_id", F.array_compact(F.array(*map(scan, rules))).alias("scans"))
      .dropDuplicates(["blob_id"]).write.mode("append").parquet(ledger))
     return addresses
 

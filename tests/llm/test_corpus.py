@@ -92,6 +92,17 @@ def test_secret_spans_and_ledger(spark):
     assert {len(r["scans"]) for r in spark.read.parquet(ledger).collect()} == {1, len(secret_scan.RULES)}
 
 
+def test_each_version_of_a_document_has_its_own_secrets(spark):
+    """Made-up secrets in two texts of one document, and in one without an id."""
+    texts = {"password = first1": 17, "now the token: second22": 23, "nothing": None, "secret=third333": 15}
+    docs = spark.createDataFrame(list(zip((1, 1, 1, None), texts)), "doc_id long, text string")
+    ledger = new_run_dir(spark, "ledger")
+    found = secret_scan.find_secrets(docs, ledger).collect()
+    assert sorted((r["doc_id"] or 0, [f["end"] for f in r["findings"]]) for r in found) == [
+        (0, [15]), (1, []), (1, [17]), (1, [23])]
+    assert spark.read.parquet(ledger).count() == len(texts)
+
+
 def shared_targets(sizes):
     """Targets by handing out and cutting off until nothing is above its limit."""
     names = sorted(sizes, key=lambda s: (s is None, s))
