@@ -25,7 +25,12 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates.
+
+    From here on documents are told apart by doc_id alone, so different texts under one doc_id are an error.
+    """
+    if not docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
+        raise ValueError("a doc_id has several different texts")
     return minhash.drop_near_copies(docs)
 
 

@@ -47,6 +47,22 @@ def test_exact_copies(spark, varied):
     assert got == expected
 
 
+def test_exact_copies_with_repeated_and_missing_ids(spark):
+    """Made-up rows: a repeated one, a second text under one id, and ids that are null."""
+    docs = documents(spark, [(1, "a  b"), (1, "a b"), (1, "c"), (2, "c"), (None, "d"), (3, "d"), (4, "d"), (None, "e"),
+                             (None, "e"), (5, "f"), (0, "c")])
+    found = sorted((r["text_sha256"][:4], -1 if r["doc_id"] is None else r["doc_id"], r["keep_id"], r["group_size"], r["kept"])
+                   for r in dedup.find_copies(docs).collect())
+    name = {t: hashlib.sha256(t.encode()).hexdigest()[:4] for t in ("a b", "c", "d", "e", "f")}
+    assert found == sorted([(name["a b"], 1, 1, 2, True)] * 2 + [
+        (name["c"], 0, 0, 3, True), (name["c"], 1, 0, 3, False), (name["c"], 2, 0, 3, False),
+        (name["d"], -1, 3, 3, False), (name["d"], 3, 3, 3, True), (name["d"], 4, 3, 3, False),
+        (name["e"], -1, None, 2, True), (name["e"], -1, None, 2, True), (name["f"], 5, 5, 1, True)],
+        key=lambda row: row[:2])
+    kept = sorted((r["text"], r["doc_id"]) for r in dedup.drop_copies(docs).collect())
+    assert kept == [("a  b", 1), ("c", 0), ("d", 3), ("e", None), ("f", 5)]
+
+
 def test_dropping_copies_leaves_columns_alone(spark, varied):
     docs = documents(spark, varied)
     for drop in (dedup.drop_copies, minhash.drop_near_copies):
