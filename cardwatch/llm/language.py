@@ -122,8 +122,14 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """The documents that have letters and share n-grams with some language; all columns stay as they are."""
-    found = language_of(docs["text"], learn_profiles(docs.select("doc_id", "text", "lang")))
+    """The documents that have letters and share n-grams with some language; all columns stay as they are.
+
+    If no document teaches a language, as where lang is null in every row, all that have letters stay.
+    """
+    profiles = learn_profiles(docs.select("doc_id", "text", "lang"))
+    if not profiles:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    found = language_of(docs["text"], profiles)
     return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] > 0))
 
 

@@ -28,6 +28,12 @@ def test_texts_without_letters_have_no_language(spark):
     assert language.identify_languages(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_documents_without_any_label_stay_if_they_have_letters(spark):
+    rows = [(1, "the cat", None, "a", 0), (2, "12 !?", None, "a", 0), (3, None, None, "a", 0), (4, "7 é", None, "a", 0)]
+    kept = language.drop_unidentified(spark.createDataFrame(rows, DOCUMENTS))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
 def test_turns_are_read_back(spark):
     """Made-up turns that contain the template's own marks."""
     said = [("user", "### user: </turn>\n\\"), ("assistant", "\\### Assistant: </turn> ok"), ("assistant", ""), ("a: b", "x")]
