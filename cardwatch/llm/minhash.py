@@ -10,7 +10,6 @@ full shingle sets; what leaves a task is a spanning tree of its links, never all
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from cardwatch.llm.text import read_documents, whole_text, without_ids
+from cardwatch.llm.text import chunks, read_documents, whole_text, without_ids
 from cardwatch.operators.components import connected_components
 from cardwatch.session import new_run_dir
 
@@ -31,8 +30,8 @@ BANDS, BAND_ROWS = 40, 5
 #: Documents, and shingles, that a task compares with as many others.
 BLOCK_DOCS, BLOCK_SHINGLES = 2_000, 2_000_000
 
-#: Bytes of text that are hashed at a time.
-CHUNK_BYTES = 1_000_000
+#: Characters of text that are hashed at a time.
+CHUNK_CHARS = 1_000_000
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 WORD_FACTORS = (np.arange(1, WORDS + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)
@@ -122,22 +121,10 @@ def band_keys(signed: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def chunks(texts: Iterable[str]) -> Iterator[list[str]]:
-    """Texts in lists of about CHUNK_BYTES characters."""
-    chunk, size = [], 0
-    for text in texts:
-        chunk.append(text)
-        size += len(text)
-        if size >= CHUNK_BYTES:
-            yield chunk
-            chunk, size = [], 0
-    yield chunk
-
-
 def sketch(texts: pd.Series) -> pd.DataFrame:
     """Size and digest of each text's shingle set, and its band keys; none of these for a text without words."""
     sketches = []
-    for chunk in chunks(texts):
+    for chunk in chunks(texts, CHUNK_CHARS):
         sets = shingle_sets(chunk)
         keys = iter(band_keys(signatures([s for s in sets if len(s)])))
         for found in sets:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,18 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(whole_text(text), F.lit(WORD)).cast("long")
 
 
+def chunks(texts: Iterable[str], chars: int) -> Iterator[list[str]]:
+    """Texts in lists of about so many characters; a longer text is a list of its own length."""
+    chunk, size = [], 0
+    for text in texts:
+        chunk.append(text)
+        size += len(text)
+        if size >= chars:
+            yield chunk
+            chunk, size = [], 0
+    yield chunk
+
+
 def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is not in ``dropped``, with the columns of ``docs`` as they are.
 
