@@ -1,16 +1,16 @@
 """Group spelling variants: words that differ by one letter, of which the rarer ones follow the most frequent.
 
-Words are found through an index of grams of variable length. From every position of a word a gram goes on until it is
+Words are found through an index of grams of variable length. From every letter of a word a gram goes on until it is
 rare enough, so that common beginnings don't fill the lists of the index. One edit changes only the grams that cover
-its place. A word therefore asks for as many of its rarest grams as an edit can change, and one more: two words that are
-one edit apart have one of these in common. As that gram lies to one side of the edit, all letters further on that side
-are the same too, and a list is kept for the gram together with these. Words that meet in a list are then compared.
+its place. Wherever it may be, it is bounded by the last gram before it and the first one after it that stay as they
+are, and two words that are one edit apart are in the lists of both. These two lists are merged by keeping one for both
+grams, together with the letters beyond them, which are the same too. Words that meet in a list are then compared.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from cardwatch.llm.text import whole_text
 from cardwatch.session import new_run_dir
 
 LETTERS = "[A-Za-zÀ-ÿ]+"
-#: Words of so many letters, found so often, are compared; a word must be longer than any gram.
+#: Words of so many letters, found so often, are compared.
 LEAST_LETTERS, LEAST_COUNT = 5, 3
 #: The shortest and the longest gram; a gram may have the word's end as its last letter.
 SHORTEST, LONGEST = 2, 4
@@ -60,7 +60,7 @@ class GramIndex:
         self.common = common
 
     def grams(self, word: str) -> list[str]:
-        """From each letter the shortest gram that isn't common, or else the longest one, or up to the word's end."""
+        """From each letter the shortest gram that isn't common, or else the longest one, or what is left of the word."""
         word, grams = word + END, []
         for start in range(len(word) - 1):
             end = start + SHORTEST
@@ -69,19 +69,15 @@ class GramIndex:
             grams.append(word[start:end])
         return grams
 
-    def most_changed(self, grams: list[str]) -> int:
-        """How many grams one edit can change: as many as cover one letter."""
-        covering = Counter(at for start, gram in enumerate(grams) for at in range(start, start + len(gram)))
-        return max(covering[at] for at in range(len(grams)))
-
     def lists(self, word: str) -> set[str]:
-        """The word's lists: up to the end of a gram, or from its start on."""
-        grams = self.grams(word)
-        ranked = sorted((self.common.get(gram, 0), gram) for gram in grams)
-        last = ranked[self.most_changed(grams)]
-        chosen = [(at, at + len(gram)) for at, gram in enumerate(grams) if (self.common.get(gram, 0), gram) <= last]
-        ended = word + END
-        return {f"{ended[:end]}<" for _, end in chosen} | {f">{ended[start:]}" for start, _ in chosen}
+        """The word's lists, one for each place of an edit: what is before the place and after it, in whole grams."""
+        before = [0] * (len(word) + 2)
+        for start, gram in enumerate(self.grams(word)):
+            before[start + len(gram)] = start + len(gram)
+        before = list(accumulate(before, max))
+        changed = {(before[at], at + 1) for at in range(len(word))}
+        inserted = {(before[at], at) for at in range(len(word) + 1)}
+        return {f"{word[:left]}*{word[right:]}" for left, right in changed | inserted}
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -93,12 +89,15 @@ def near_words(words: DataFrame) -> DataFrame:
             batch["list"] = [sorted(index.lists(word)) for word in batch["word"]]
             yield batch.explode("list")
 
-    listed = words.mapInPandas(lists, "word string, n long, list string")
-    others = listed.select("list", F.col("word").alias("other"), F.col("n").alias("other_n"))
-    near = (F.col("word") < F.col("other")) & (F.levenshtein("word", "other", 1) == 1)
-    pairs = listed.join(others, "list").where(near).select("word", "n", "other", "other_n").distinct()
-    return pairs.unionByName(pairs.select(F.col("other").alias("word"), F.col("other_n").alias("n"),
-                                          F.col("word").alias("other"), F.col("n").alias("other_n")))
+    # Neither the size of a list nor that of all lists is bounded by the words', so nothing is broadcast.
+    listed = words.mapInPandas(lists, "word string, n long, list string").withColumn("list", F.xxhash64("list")).hint("merge")
+    one, other = listed.alias("one"), listed.alias("other")
+    near = (F.col("one.word") < F.col("other.word")) & (F.levenshtein("one.word", "other.word", 1) == 1)
+    pairs = (one.join(other, F.col("one.list") == F.col("other.list")).where(near)
+             .select(F.struct("one.word", "one.n").alias("a"), F.struct("other.word", "other.n").alias("b")).distinct())
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    return pairs.select(both.alias("pair")).select(
+        "pair.a.word", "pair.a.n", F.col("pair.b.word").alias("other"), F.col("pair.b.n").alias("other_n"))
 
 
 def last_forms(forms: DataFrame, run: str) -> DataFrame:
@@ -111,7 +110,8 @@ def last_forms(forms: DataFrame, run: str) -> DataFrame:
     while True:
         roots = spark.read.parquet(f"{run}/roots-{turn}")
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        moved = roots.join(further, "root").select("word", F.col("further").alias("root"), (F.col("root") != F.col("further")).alias("moved"))
+        moved = roots.join(further, "root").select(
+            "word", F.col("further").alias("root"), (F.col("root") != F.col("further")).alias("moved"))
         turn += 1
         moved.write.parquet(f"{run}/roots-{turn}")
         if spark.read.parquet(f"{run}/roots-{turn}").where("moved").isEmpty():
@@ -135,7 +135,7 @@ def group_variants(docs: DataFrame) -> DataFrame:
     form_n = -F.col("best.fewer")
     leads = form_n >= TIMES_AS_FREQUENT * F.col("n")
     (words.join(near, "word", "left").select(
-        "word", F.when(leads, F.col("best.form")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
-        F.when(leads, form_n).alias("form_n")).write.parquet(f"{run}/forms"))
+        "word", F.when(leads, F.col("best.form")).alias("form"), "n",
+        F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(leads, form_n).alias("form_n")).write.parquet(f"{run}/forms"))
     forms = spark.read.parquet(f"{run}/forms")
     return forms.join(last_forms(forms, run), "word").select("word", "form", "root", "n", "n_near", "form_n")

@@ -49,10 +49,10 @@ def test_near_words_share_a_list():
     """Whatever grams are common, and wherever the edit is."""
     rng = random.Random(4)
     for _ in range(2_000):
-        word = "".join(rng.choices("abc", k=rng.randint(5, 9)))
+        word = "".join(rng.choices("abc", k=rng.randint(1, 9)))
         at = rng.randint(0, len(word))
         other = word[:at] + rng.choice(["a", "b", "", "d"]) + word[at + rng.randint(0, 1) :]
-        if len(other) < spelling.LEAST_LETTERS or other == word:
+        if other == word:
             continue
         common = {"".join(rng.choices("abc$", k=rng.randint(2, 4))): rng.randint(1, 5) for _ in range(rng.randint(0, 60))}
         index = spelling.GramIndex(common)
