@@ -27,8 +27,8 @@ WORDS = 5
 LEAST_PERCENT = 75
 #: A pair at the least similarity shares no band with a probability of (1 - 0.75 ** 5) ** 40, or 0.00002.
 BANDS, BAND_ROWS = 40, 5
-#: Documents, and shingles, that a task compares with as many others.
-BLOCK_DOCS, BLOCK_SHINGLES = 2_000, 2_000_000
+#: Documents, shingles and characters that a task compares with as many others.
+BLOCK_DOCS, BLOCK_SHINGLES, BLOCK_CHARS = 2_000, 2_000_000, 20_000_000
 
 #: Characters of text that are hashed at a time.
 CHUNK_CHARS = 1_000_000
@@ -175,7 +175,8 @@ def verify(group: pd.DataFrame) -> pd.DataFrame:
     for _, docs in group.groupby("cluster"):
         docs = docs.drop_duplicates("doc_id")
         ids = docs["doc_id"].tolist()
-        links += [(ids[a], ids[b]) for a, b in tree_links(shingle_sets(docs["text"].tolist()))]
+        sets = [found for chunk in chunks(docs["text"], CHUNK_CHARS) for found in shingle_sets(chunk)]
+        links += [(ids[a], ids[b]) for a, b in tree_links(sets)]
     return pd.DataFrame(links, columns=["a", "b"])
 
 
@@ -193,16 +194,16 @@ def comparisons(members: DataFrame, texts: DataFrame) -> DataFrame:
 
     Small clusters share tasks. The documents of a large one are dealt into blocks, and each two blocks meet in a task.
     """
-    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("shingles"))
-    total = members.agg(F.count(F.lit(1)), F.sum("n_shingles")).first()
-    packs = max(total[0] // BLOCK_DOCS, (total[1] or 0) // BLOCK_SHINGLES) + 1
-    blocks = F.greatest(F.ceil(F.col("docs") / BLOCK_DOCS), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
+    # How many blocks some documents fill.
+    load = F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES, F.sum("chars") / BLOCK_CHARS)
+    sizes = members.groupBy("cluster").agg(F.ceil(load).alias("blocks"))
+    packs = int(members.agg(load).first()[0]) + 1
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != F.col("block"))
     tasks = F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("cluster"), F.lit(packs)))).otherwise(
         F.transform(others, lambda other: F.xxhash64(
             "cluster", F.least("block", other), F.greatest("block", other))))
-    return (members.join(sizes, "cluster").withColumn("blocks", blocks.cast("long")).withColumn("block", block)
+    return (members.join(sizes, "cluster").withColumn("block", block)
             .select("doc_id", "cluster", tasks.alias("tasks")).hint("merge").join(texts, "doc_id")
             .select(F.explode("tasks").alias("task"), "cluster", "doc_id", "text"))
 
@@ -217,18 +218,19 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     run = new_run_dir(spark, "near-copies")
     texts = docs.select("doc_id", whole_text("text").alias("text"))
     sketched = pandas_udf(sketch, "n_shingles long, set_id binary, bands array<long>")
-    (texts.select("doc_id", sketched("text").alias("sketch")).select("doc_id", "sketch.*")
+    (texts.select("doc_id", F.length("text").alias("chars"), sketched("text").alias("sketch"))
+     .select("doc_id", "chars", "sketch.*")
      .write.parquet(f"{run}/sketches"))
     sketches = spark.read.parquet(f"{run}/sketches")
     sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first")).write.parquet(f"{run}/sets")
     sets = spark.read.parquet(f"{run}/sets")
 
     distinct = sketches.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    distinct.select("doc_id", "n_shingles", "bands").write.parquet(f"{run}/distinct")
+    distinct.select("doc_id", "n_shingles", "chars", "bands").write.parquet(f"{run}/distinct")
     distinct = spark.read.parquet(f"{run}/distinct")
     clusters = candidate_clusters(spark, distinct, run)
     members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")).join(
-        distinct.select("doc_id", "n_shingles"), "doc_id")
+        distinct.select("doc_id", "n_shingles", "chars"), "doc_id")
     members.write.parquet(f"{run}/members")
     links = (comparisons(spark.read.parquet(f"{run}/members"), texts)
              .groupBy("task").applyInPandas(verify, "a long, b long"))
