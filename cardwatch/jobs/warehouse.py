@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwatch import schemas
 from cardwatch.jobs.warehouse_sql import WAREHOUSE_CTES
+from cardwatch.operators.report import REPORT_COLUMNS
 from cardwatch.plans import daily_load
 from cardwatch.plans.daily_load import (LandingFeeds, LoadInterrupted, TableFeeds, load_summary, missing_files,
                                         run_all_days, run_daily_load)
@@ -104,6 +105,13 @@ def recover_lost_operations(spark: SparkSession, root: str) -> DataFrame:
     return recover_operations(FraudModel(spark, root), _warehouse(spark, "recovery"))
 
 
+def maintain_fraud_report(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the four-rule report up to date over all days; return what each day added, removed or changed."""
+    wh = _warehouse(spark, "upkeep")
+    run_all_days(spark, wh, TableFeeds(spark, root), rule_set=(1, 2, 3, 4))
+    return wh.read("rep_fraud_changes").select("batch_date", "change", *REPORT_COLUMNS)
+
+
 def rerun_daily_load(spark: SparkSession, root: str) -> DataFrame:
     """Load every day with a stop part-way through each load, restart it, then run finished days again.
 

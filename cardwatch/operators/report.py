@@ -21,7 +21,8 @@ OPERATION_KEY = ("card_num", "passport_num", "trans_date", "amt", "terminal_city
 REPORT_COLUMNS = ("event_dt", "passport", "fio", "phone", "event_type", "report_dt")
 
 
-def _summarise(findings: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def summarise(findings: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Report rows for findings: one per passport and finding type, and per value of ``keys``."""
     agg = (findings.groupBy(*keys, "passport_num", "event_type")
            .agg(F.max("trans_date").alias("event_dt"), F.max("fio").alias("fio"), F.max("phone").alias("phone")))
     return agg.select(*keys, "event_dt", F.col("passport_num").alias("passport"), "fio", "phone", "event_type",
@@ -46,15 +47,27 @@ def fraud_report(flagged: DataFrame, sequence: DataFrame | None = None, rules: t
     """
     wanted = {str(r) for r in rules}
     doc = document_findings(flagged).where(F.col("event_type").isin(*wanted))
-    report = _summarise(doc)
+    report = summarise(doc)
     if wanted & {"3", "4"}:
         if sequence is None:
             raise ValueError("rules 3 and 4 need the card operation sequence")
         seq = sequence_findings(sequence).where(F.col("event_type").isin(*wanted))
-        report = report.unionByName(_summarise(seq))
+        report = report.unionByName(summarise(seq))
     return report
 
 
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each row of two reports with its ``change``: added, removed, changed or same. A removed row shows its old values."""
+    key, other = ("passport", "event_type"), ("event_dt", "fio", "phone", "report_dt")
+    old = before.select(F.struct(*key).alias("old_key"), F.struct(*other).alias("old"))
+    new = after.select(F.struct(*key).alias("new_key"), F.struct(*other).alias("new"))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(F.col("old").eqNullSafe(F.col("new")), "same").otherwise("changed"))
+    rows = old.join(new, F.col("old_key") == F.col("new_key"), "full").select(
+        change.alias("change"), F.coalesce("new_key", "old_key").alias("k"), F.coalesce("new", "old").alias("v"))
+    return rows.select("change", "v.event_dt", "k.passport", "v.fio", "v.phone", "k.event_type", "v.report_dt")
+
+
 def changed_report(findings: DataFrame) -> DataFrame:
     """The report over findings marked ``recovered`` or not, and how the recovered ones ``change`` it."""
     before = F.max(F.when(~F.col("recovered"), F.col("trans_date")))
@@ -109,7 +122,7 @@ def daily_report_archive(flagged: DataFrame, batch_dates: DataFrame) -> DataFram
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_day = batch_dates.agg(F.max("batch_date")).first()[0]
     if last_day is None:
-        return _summarise(f.withColumn("batch_date", F.col("batch_date")), ("batch_date",)).limit(0)
+        return summarise(f.withColumn("batch_date", F.col("batch_date")), ("batch_date",)).limit(0)
     spans = daily.select(
         "passport_num", "event_type",
         F.max("t").over(running).alias("trans_date"), F.max("f").over(running).alias("fio"),

@@ -9,13 +9,13 @@ One day's load, in order:
 5. append facts newer than the watermark and blacklist passports not listed before;
 6. insert dimension keys that no other day holds, with audit stamps;
 7. store the new watermark (never lower than the old one), after the facts;
-8. rebuild the report from all history, archive it for the day and export it as CSV;
+8. bring the report up to date, keep it for the day with what it changed, and export it as CSV;
 9. record the consumed files in the ledger.
 
 A file that arrives after its day was loaded has the day loaded again. Tables fed by files that are no longer
-delivered keep their rows, later days keep what they stored, and their reports are rebuilt.
+delivered keep their rows, later days keep what they stored, and their reports are updated anew.
 
-Every write replaces only the day's own ``batch_date`` partition (or, for
+Every write replaces only the day's own ``batch_date`` partition, also by nothing (or, for
 staging and the current report, the whole table), and stored state is read
 from other days' partitions, so a day stopped at any point can simply
 be run again. Independent writes of one step run as concurrent Spark jobs.
@@ -25,7 +25,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,11 +32,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions import midnight
-from cardwatch.operators import mart, report, rules
+from cardwatch.operators import mart, rules
 from cardwatch.operators.dimensions import insert_new_keys, terminal_cities
+from cardwatch.plans.upkeep import update_report
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.session import new_run_dir
-from cardwatch.sinks.tables import export_name, export_report_csv, overwrite_table, write_batch_partition
+from cardwatch.sinks.tables import (export_name, export_report_csv, overwrite_table, replace_day, run_together,
+                                    write_batch_partition)
 from cardwatch.sources import bank, snapshots, transactions
 from cardwatch.sources.batches import FILE_PREFIXES, batches_from_listing, discover_daily_batches, list_landed_files
 from cardwatch.sources.tables import read_table
@@ -146,12 +147,6 @@ class LandingFeeds(TableFeeds):
         return [Batch(r.batch_date, r.transactions_file, r.terminals_file, r.blacklist_file) for r in rows]
 
 
-def _parallel(*writes: Callable[[], None]) -> None:
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for f in [pool.submit(w) for w in writes]:
-            f.result()
-
-
 def _tag(df: DataFrame, day: dt.date) -> DataFrame:
     return df.withColumn("batch_date", F.lit(day).cast("date"))
 
@@ -162,30 +157,19 @@ def listed_passports(wh: Warehouse, day: dt.date) -> DataFrame:
             .agg(F.min("batch_date").alias("listed_on")))
 
 
-def report_as_of(wh: Warehouse, day: dt.date, rule_set: tuple[int, ...] = (1, 2)) -> DataFrame:
-    """The fraud report built from the warehouse tables of all days up to ``day``."""
-    holders = mart.card_holders(wh.upto("dim_clients", day), wh.upto("dim_accounts", day), wh.upto("dim_cards", day))
-    cities = terminal_cities(wh.upto("dim_terminals", day))
-    marked = rules.mark_blacklisted(holders, listed_passports(wh, day))
-    m = mart.transaction_mart(marked, wh.upto("fact_transactions", day), cities)
-    flagged = rules.flag_operations(m)
-    seq = rules.card_operation_sequence(rules.collapse_operations(m)) if {3, 4} & set(rule_set) else None
-    return report.fraud_report(flagged, seq, rule_set)
-
-
 def write_report(wh: Warehouse, day: dt.date, watermark: dt.datetime, rule_set: tuple[int, ...], alerts: bool) -> str:
-    """Make the report as of a day the current one, archive it for the day and export it; returns the export's path."""
-    overwrite_table(report_as_of(wh, day, rule_set), wh.path("rep_fraud"))
-    current = wh.spark.read.parquet(wh.path("rep_fraud"))
+    """Update the report, make it the current one and export it; returns the export's path."""
+    update_report(wh, day, rule_set)
+    current = wh.day("rep_fraud_daily", day)
     exported = {}
 
     def export():
         exported["path"] = export_report_csv(current, wh.path("exports"), export_name(watermark))
 
-    writes = [lambda: write_batch_partition(_tag(current, day), wh.path("rep_fraud_daily")), export]
+    writes = [lambda: overwrite_table(current, wh.path("rep_fraud")), export]
     if alerts:
         writes.append(lambda: write_batch_partition(document_alerts(wh, day), wh.path("alerts_documents")))
-    _parallel(*writes)
+    run_together(*writes)
     return exported["path"]
 
 
@@ -207,12 +191,19 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
     if {name for name, _ in batch.files()} <= {r.file_name for r in ledger}:
         return {"batch_date": day, "skipped": True}
     later = sorted({r.batch_date for r in ledger if r.batch_date > day})
+    # What an earlier load of the day took from a file that is no longer delivered stays.
+    kept = {r.kind for r in ledger if r.batch_date == day} - {kind for _, kind in batch.files()}
+
+    def replace(name: str, kind: str | None, rows: DataFrame) -> None:
+        if kind not in kept:
+            replace_day(rows, wh.path(name), day)
+
     wm_before = None if first else wh.stored_watermark(day)
 
     # 3. stage
     raw_tx = transactions_raw if transactions_raw is not None else feeds.transactions(batch.transactions_file)
     validated = transactions.validate_transactions(raw_tx)
-    _parallel(
+    run_together(
         lambda: overwrite_table(validated, wh.path("stg_transactions")),
         lambda: overwrite_table(snapshots.parse_terminal_snapshots(feeds.terminals(batch.terminals_file))
                                 .drop("batch_date"), wh.path("stg_terminals")),
@@ -233,7 +224,7 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
     def newest():
         found["max"] = stg.where(F.col("reason").isNull()).agg(F.max("trans_date")).first()[0]
 
-    _parallel(lambda: write_batch_partition(_tag(quarantine, day), wh.path("stg_quarantine")), newest)
+    run_together(lambda: replace("stg_quarantine", "transactions", quarantine), newest)
     # Without transactions the day keeps the watermark of an earlier load.
     day_max = found["max"] or wh.stored_watermark(day + ONE_DAY)
     wm_after = max(w for w in (wm_before, day_max) if w is not None)
@@ -243,7 +234,7 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
     valid = stg.where(F.col("reason").isNull())
     if not first and wm_before is not None:
         valid = valid.where(F.col("trans_date") > F.lit(wm_before))
-    facts = valid.select(*transactions.TYPED_COLUMNS[1:])
+    facts = valid.select(*[c for c in transactions.TYPED_COLUMNS[1:] if c != "batch_date"])
     if later:
         # Later files may have repeated the day's operations while it lacked them.
         facts = facts.exceptAll(wh.read("fact_transactions").where(F.col("batch_date") > F.lit(day)).select(facts.columns))
@@ -255,9 +246,8 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
         bl = bl.where(newer)
     new_passports = bl.join(wh.besides("fact_passport_blacklist", day).select("passport_num").distinct(),
                             "passport_num", "left_anti")
-    _parallel(lambda: write_batch_partition(_tag(facts, day), wh.path("fact_transactions")),
-              lambda: write_batch_partition(_tag(new_passports.select("passport_num", "entry_dt"), day),
-                                            wh.path("fact_passport_blacklist")))
+    run_together(lambda: replace("fact_transactions", "transactions", facts),
+              lambda: replace("fact_passport_blacklist", "blacklist", new_passports.select("passport_num", "entry_dt")))
     hook("facts", day)
 
     # 6. dimensions
@@ -270,9 +260,9 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
     def load_dim(dim_name, stg_name, key, stamps):
         stage = spark.read.parquet(wh.path(stg_name))
         new = insert_new_keys(wh.besides(dim_name, day), stage, key, stage.columns, batch_time if stamps else None)
-        write_batch_partition(_tag(new, day), wh.path(dim_name))
+        replace(dim_name, "terminals" if dim_name == "dim_terminals" else None, new)
 
-    _parallel(*[lambda s=s: load_dim(*s) for s in specs])
+    run_together(*[lambda s=s: load_dim(*s) for s in specs])
     hook("dimensions", day)
 
     # 7. watermark, after the facts

@@ -50,6 +50,8 @@ def recover_operations(model: FraudModel, wh: Warehouse) -> DataFrame:
     overwrite_table(changes.drop("change"), wh.path("rep_fraud"))
 
     still_wrong = model.quarantine.where(~transactions.parses_when_mended())
-    write_batch_partition(still_wrong.withColumn("batch_date", batch_date_of("source_file")), wh.path("stg_quarantine"))
+    # All days at once, so that nothing stays of a day whose rows were all repaired.
+    (still_wrong.withColumn("batch_date", batch_date_of("source_file")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("batch_date").parquet(wh.path("stg_quarantine")))
     recovered.write.mode("append").partitionBy("batch_date").parquet(wh.path("fact_transactions"))
     return changes

@@ -14,19 +14,27 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwatch import schemas
 
 #: Tables written one ``batch_date`` partition at a time.
 PARTITIONED = ("stg_quarantine", "meta_watermark", "fact_transactions", "fact_passport_blacklist",
                "dim_terminals", "dim_cards", "dim_accounts", "dim_clients", "meta_ledger", "rep_fraud_daily",
-               "alerts_documents")
+               "alerts_documents", "card_operations", "card_states", "unplaced_cards", "rep_fraud_changes")
 
 #: The watermark seed, older than any operation.
 SEED_DATE = dt.date(1900, 1, 1)
 
 EXTRA_TABLES = {
     "rep_fraud_daily": schemas.struct(("batch_date", schemas.D), *[(f.name, f.dataType) for f in schemas.REPORT.fields]),
+    "rep_fraud_changes": schemas.struct(("change", schemas.S), *[(f.name, f.dataType) for f in schemas.REPORT.fields]),
+    "card_operations": schemas.struct(*[(f.name, f.dataType) for f in schemas.STG_TRANSACTIONS.fields],
+                                      ("card_key", schemas.S), ("bucket", T.IntegerType())),
+    "card_states": schemas.struct(("card_num", schemas.S), ("passport_num", schemas.S), ("fio", schemas.S),
+                                  ("phone", schemas.S), ("trans_date", schemas.TS), ("amt", schemas.AMT),
+                                  ("terminal_city", schemas.S), ("last_valid", schemas.TS)),
+    "unplaced_cards": schemas.struct(("terminal", schemas.S), ("card_key", schemas.S)),
     "alerts_documents": schemas.struct(("batch_date", schemas.D), ("trans_id", schemas.S), ("trans_date", schemas.TS),
                                        ("passport_num", schemas.S), ("card_num", schemas.S), ("event_type", schemas.S)),
 }
@@ -56,6 +64,11 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
+    def day(self, name: str, batch_date) -> DataFrame:
+        """What one loaded day wrote, without its date; no other day's folder is listed."""
+        columns = [field for field in self.schema(name).fields if field.name != "batch_date"]
+        return self.spark.read.schema(T.StructType(columns)).parquet(f"{self.path(name)}/batch_date={batch_date}")
+
     def before(self, name: str, batch_date) -> DataFrame:
         """Rows written by days before ``batch_date`` (the state a day's load builds on)."""
         return self.read(name).where(F.col("batch_date") < F.lit(batch_date))

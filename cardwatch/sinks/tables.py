@@ -1,12 +1,15 @@
 """Writing warehouse tables and the report export.
 
-Tables keyed by the batch day are written with dynamic partition overwrite:
-a write replaces only its own ``batch_date`` partition, so running a day
-again overwrites that day's output and never touches other days.
+Tables keyed by the batch day are written one ``batch_date`` partition at a
+time: running a day again overwrites that day's output and never touches other days.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,13 @@ EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 EXPORT_COLUMNS = ("row_index", "event_dt", "passport", "fio", "phone", "event_type", "report_dt")
 
 
+def run_together(*writes: Callable[[], None]) -> None:
+    """Run independent writes as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for write in [pool.submit(write) for write in writes]:
+            write.result()
+
+
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace a whole table (staging tables, the current report)."""
     df.write.mode("overwrite").parquet(path)
@@ -27,6 +37,12 @@ def write_batch_partition(df: DataFrame, path: str) -> None:
      .partitionBy("batch_date").parquet(path))
 
 
+def replace_day(df: DataFrame, path: str, day: dt.date, *parts: str) -> None:
+    """Replace a day's whole ``batch_date`` partition, also by nothing; ``parts`` divide it further."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*parts).parquet(
+        f"{path}/batch_date={day}")
+
+
 def export_name(watermark) -> str:
     """``report_<yyyy-MM-dd_HHmmss>`` of the newest loaded operation time (no colons in file names)."""
     return "report_" + watermark.strftime("%Y-%m-%d_%H%M%S")
