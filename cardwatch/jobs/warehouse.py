@@ -112,6 +112,13 @@ def maintain_fraud_report(spark: SparkSession, root: str) -> DataFrame:
     return wh.read("rep_fraud_changes").select("batch_date", "change", *REPORT_COLUMNS)
 
 
+def load_with_dimension_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Load all days so that changed and deleted dimension rows count and too long values don't; return the last report."""
+    wh = _warehouse(spark, "changes")
+    run_all_days(spark, wh, TableFeeds(spark, root), rule_set=(1, 2, 3, 4), carry_changes=True)
+    return wh.read("rep_fraud")
+
+
 def rerun_daily_load(spark: SparkSession, root: str) -> DataFrame:
     """Load every day with a stop part-way through each load, restart it, then run finished days again.
 

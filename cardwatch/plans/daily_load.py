@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions import midnight
 from cardwatch.operators import mart, rules
 from cardwatch.operators.dimensions import insert_new_keys, terminal_cities
+from cardwatch.plans.changes import ChangedDimensions
 from cardwatch.plans.upkeep import update_report
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.session import new_run_dir
@@ -157,9 +158,13 @@ def listed_passports(wh: Warehouse, day: dt.date) -> DataFrame:
             .agg(F.min("batch_date").alias("listed_on")))
 
 
-def write_report(wh: Warehouse, day: dt.date, watermark: dt.datetime, rule_set: tuple[int, ...], alerts: bool) -> str:
+def write_report(wh: Warehouse, day: dt.date, watermark: dt.datetime, rule_set: tuple[int, ...], alerts: bool,
+                 changes: ChangedDimensions | None = None) -> str:
     """Update the report, make it the current one and export it; returns the export's path."""
-    update_report(wh, day, rule_set)
+    if changes:
+        changes.rebuild_report(rule_set)
+    else:
+        update_report(wh, day, rule_set)
     current = wh.day("rep_fraud_daily", day)
     exported = {}
 
@@ -176,14 +181,16 @@ def write_report(wh: Warehouse, day: dt.date, watermark: dt.datetime, rule_set:
 def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, first: bool,
                    on_step: Callable[[str, dt.date], None] | None = None,
                    transactions_raw: DataFrame | None = None, alerts: bool = False,
-                   rule_set: tuple[int, ...] = (1, 2), until: dt.date | None = None) -> dict:
+                   rule_set: tuple[int, ...] = (1, 2), until: dt.date | None = None,
+                   carry_changes: bool = False) -> dict:
     """Load one day. Returns a summary dict; ``skipped`` is true when the ledger already has all its files.
 
     ``transactions_raw`` replaces the feed's transactions file (a streaming
     micro-batch passes its rows here). ``alerts`` also writes the day's
     per-operation alerts for rules 1 and 2 with the blacklist known that day.
     The report covers the rules of ``rule_set``. Reports of later days that are already loaded are rebuilt up to
-    ``until``, a day whose own load follows and rebuilds the rest.
+    ``until``, a day whose own load follows and rebuilds the rest. ``carry_changes`` keeps dimensions as snapshots with
+    changed and deleted rows, and refuses values that are too long; a warehouse is loaded with it from the first day or never.
     """
     day = batch.batch_date
     hook = on_step or (lambda step, d: None)
@@ -202,17 +209,19 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
 
     # 3. stage
     raw_tx = transactions_raw if transactions_raw is not None else feeds.transactions(batch.transactions_file)
-    validated = transactions.validate_transactions(raw_tx)
-    run_together(
-        lambda: overwrite_table(validated, wh.path("stg_transactions")),
-        lambda: overwrite_table(snapshots.parse_terminal_snapshots(feeds.terminals(batch.terminals_file))
-                                .drop("batch_date"), wh.path("stg_terminals")),
-        lambda: overwrite_table(snapshots.parse_blacklist_files(feeds.blacklist(batch.blacklist_file))
-                                .select("passport_num", "entry_dt"), wh.path("stg_blacklist")),
-        lambda: overwrite_table(bank.stage_clients(feeds.clients()), wh.path("stg_clients")),
-        lambda: overwrite_table(bank.stage_accounts(feeds.accounts()), wh.path("stg_accounts")),
-        lambda: overwrite_table(bank.stage_cards(feeds.cards()), wh.path("stg_cards")),
-    )
+    staged = {
+        "stg_transactions": transactions.validate_transactions(raw_tx),
+        "stg_terminals": snapshots.parse_terminal_snapshots(feeds.terminals(batch.terminals_file)).drop("batch_date"),
+        "stg_blacklist": snapshots.parse_blacklist_files(feeds.blacklist(batch.blacklist_file)).select(
+            "passport_num", "entry_dt"),
+        "stg_clients": bank.stage_clients(feeds.clients()),
+        "stg_accounts": bank.stage_accounts(feeds.accounts()),
+        "stg_cards": bank.stage_cards(feeds.cards()),
+    }
+    changes = ChangedDimensions(wh, day, wh.day_before(day)) if carry_changes else None
+    if changes:
+        staged = changes.accepted(staged)
+    run_together(*[lambda name=name: overwrite_table(staged[name], wh.path(name)) for name in staged])
     hook("staged", day)
     stg = spark.read.parquet(wh.path("stg_transactions"))
 
@@ -222,7 +231,8 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
     found = {}
 
     def newest():
-        found["max"] = stg.where(F.col("reason").isNull()).agg(F.max("trans_date")).first()[0]
+        # The time of an operation that is only too long still counts.
+        found["max"] = stg.where("reason IS NULL OR reason = 'too_long'").agg(F.max("trans_date")).first()[0]
 
     run_together(lambda: replace("stg_quarantine", "transactions", quarantine), newest)
     # Without transactions the day keeps the watermark of an earlier load.
@@ -262,7 +272,10 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
         new = insert_new_keys(wh.besides(dim_name, day), stage, key, stage.columns, batch_time if stamps else None)
         replace(dim_name, "terminals" if dim_name == "dim_terminals" else None, new)
 
-    run_together(*[lambda s=s: load_dim(*s) for s in specs])
+    if changes:
+        changes.write_snapshots(batch_time, "terminals" not in kept and batch.terminals_file is not None)
+    else:
+        run_together(*[lambda s=s: load_dim(*s) for s in specs])
     hook("dimensions", day)
 
     # 7. watermark, after the facts
@@ -271,10 +284,11 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
     hook("watermark", day)
 
     # 8. report, archive and export
-    exported = write_report(wh, day, wm_after, rule_set, alerts)
+    exported = write_report(wh, day, wm_after, rule_set, alerts, changes)
     for date in later:
         if until is None or date < until:
-            write_report(wh, date, wh.stored_watermark(date + ONE_DAY), rule_set, alerts)
+            write_report(wh, date, wh.stored_watermark(date + ONE_DAY), rule_set, alerts,
+                         ChangedDimensions(wh, date, None) if carry_changes else None)
     hook("report", day)
 
     # 9. ledger
@@ -298,7 +312,7 @@ def document_alerts(wh: Warehouse, day: dt.date) -> DataFrame:
 
 
 def run_all_days(spark: SparkSession, wh: Warehouse, feeds, on_step=None, alerts: bool = False,
-                 rule_set: tuple[int, ...] = (1, 2)) -> list[dict]:
+                 rule_set: tuple[int, ...] = (1, 2), carry_changes: bool = False) -> list[dict]:
     """Initialise the warehouse if needed, then load every delivered day in date order."""
     wh.init()
     batches, consumed = feeds.batches(), wh.consumed_files()
@@ -310,7 +324,8 @@ def run_all_days(spark: SparkSession, wh: Warehouse, feeds, on_step=None, alerts
         # Days loaded earlier may have left the folder.
         first = i == 0 and (start is None or day <= start)
         out.append(run_daily_load(spark, wh, feeds, batch, first=first, on_step=on_step, alerts=alerts,
-                                  rule_set=rule_set, until=min((d for d in waiting if d > day), default=None)))
+                                  rule_set=rule_set, until=min((d for d in waiting if d > day), default=None),
+                                  carry_changes=carry_changes))
     return out
 
 

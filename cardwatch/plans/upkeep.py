@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions import card_key, dimension_card_key, sort_key
 from cardwatch.operators import mart, report, rules
 from cardwatch.operators.dimensions import terminal_cities
-from cardwatch.plans.warehouse import SEED_DATE, Warehouse
+from cardwatch.plans.warehouse import Warehouse
 from cardwatch.sinks.tables import overwrite_table, replace_day, run_together
 
 #: Parts that the operations of a day are kept in, by card.
@@ -41,8 +41,7 @@ class DayUpkeep:
 
     def __init__(self, wh: Warehouse, day: dt.date, rule_set: tuple[int, ...]):
         self.wh, self.day, self.types = wh, day, [str(rule) for rule in rule_set]
-        self.before = wh.before("meta_watermark", day).where(F.col("batch_date") > F.lit(SEED_DATE)).agg(
-            F.max("batch_date")).first()[0]
+        self.before = wh.day_before(day)
         self.listed = wh.upto("fact_passport_blacklist", day).groupBy("passport_num").agg(
             F.min("batch_date").alias("listed_on"))
         self.holders = self.known_holders()

@@ -21,7 +21,8 @@ from cardwatch import schemas
 #: Tables written one ``batch_date`` partition at a time.
 PARTITIONED = ("stg_quarantine", "meta_watermark", "fact_transactions", "fact_passport_blacklist",
                "dim_terminals", "dim_cards", "dim_accounts", "dim_clients", "meta_ledger", "rep_fraud_daily",
-               "alerts_documents", "card_operations", "card_states", "unplaced_cards", "rep_fraud_changes")
+               "alerts_documents", "card_operations", "card_states", "unplaced_cards", "rep_fraud_changes",
+               "snap_terminals", "snap_clients", "snap_accounts", "snap_cards", "stg_refused")
 
 #: The watermark seed, older than any operation.
 SEED_DATE = dt.date(1900, 1, 1)
@@ -35,6 +36,11 @@ EXTRA_TABLES = {
                                   ("phone", schemas.S), ("trans_date", schemas.TS), ("amt", schemas.AMT),
                                   ("terminal_city", schemas.S), ("last_valid", schemas.TS)),
     "unplaced_cards": schemas.struct(("terminal", schemas.S), ("card_key", schemas.S)),
+    **{name: schemas.struct(*[(f.name, f.dataType) for f in columns.fields if f.name not in dict(schemas.AUDIT)],
+                            *schemas.AUDIT, ("deleted", T.BooleanType()))
+       for name, columns in (("snap_terminals", schemas.DIM_TERMINALS), ("snap_clients", schemas.DIM_CLIENTS),
+                             ("snap_accounts", schemas.DIM_ACCOUNTS), ("snap_cards", schemas.DIM_CARDS))},
+    "stg_refused": schemas.struct(("table_name", schemas.S), ("column_name", schemas.S), ("content", schemas.S)),
     "alerts_documents": schemas.struct(("batch_date", schemas.D), ("trans_id", schemas.S), ("trans_date", schemas.TS),
                                        ("passport_num", schemas.S), ("card_num", schemas.S), ("event_type", schemas.S)),
 }
@@ -105,6 +111,11 @@ class Warehouse:
             self.path("meta_watermark"))
 
     # --- small state read on the driver -----------------------------------------------------------
+    def day_before(self, batch_date) -> dt.date | None:
+        """The last loaded day before ``batch_date``."""
+        return self.before("meta_watermark", batch_date).where(F.col("batch_date") > F.lit(SEED_DATE)).agg(
+            F.max("batch_date")).first()[0]
+
     def stored_watermark(self, batch_date):
         """The watermark stored by the days before ``batch_date`` (the seed when none)."""
         return self.before("meta_watermark", batch_date).agg(F.max("watermark_after")).first()[0]
