@@ -29,9 +29,11 @@ from pyspark.sql.functions import pandas_udf
 from cardwatch.llm.text import read_documents, whole_text
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Entries kept per Python worker in the tables of known words and transitions, which start anew when full.
-KEPT_WORDS = 600_000
-KEPT_ARCS = 1_000_000
+#: About how many bytes a Python worker keeps in each table of known words, and how many transitions it keeps.
+KEPT_BYTES = 48_000_000
+KEPT_ARCS = 300_000
+#: Longer pieces are not kept, as they hardly come again.
+LONGEST_KEPT = 64
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
@@ -137,16 +139,23 @@ class MergeAutomaton:
 
 
 class KnownPieces(dict):
-    """What a function gave for each piece of text, kept up to ``most`` pieces and then built anew."""
+    """What a function gave for each short piece of text, kept up to about KEPT_BYTES and then built anew."""
 
-    def __init__(self, find: Callable[[str], bytes], most: int):
-        super().__init__()
-        self.find, self.most = find, most
+    #: Bytes that an entry takes in the table besides its key and value.
+    ENTRY = 100
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        value = self[piece] = self.find(piece)
+    def __init__(self, find: Callable):
+        super().__init__()
+        self.find, self.size = find, 0
+
+    def __missing__(self, piece):
+        value = self.find(piece)
+        if len(piece) <= LONGEST_KEPT:
+            self.size += sys.getsizeof(piece) + sys.getsizeof(value) + self.ENTRY
+            if self.size > KEPT_BYTES:
+                self.clear()
+                self.size = 0
+            self[piece] = value
         return value
 
 
@@ -170,8 +179,8 @@ class WordCodec:
         splits = [x["pattern"]["Regex"] for x in rules["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split"]
         self.find_words = regex.compile(splits[0]).findall
         self.letters = byte_letters()
-        self.words = KnownPieces(self.encode_word, KEPT_WORDS)
-        self.pieces = KnownPieces(self.encode_piece, KEPT_WORDS)
+        self.words = KnownPieces(self.encode_word)
+        self.pieces = KnownPieces(self.encode_piece)
 
     def encode_word(self, word: str) -> bytes:
         symbols = "".join([self.letters[b] for b in word.encode()])

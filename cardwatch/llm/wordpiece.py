@@ -22,7 +22,6 @@ from cardwatch.llm.bpe import KnownPieces, byte_letters
 from cardwatch.llm.text import read_documents, whole_text
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-KEPT_WORDS = 1_000_000
 
 
 class PieceCounter:
@@ -88,7 +87,7 @@ def known_words(path: str) -> KnownPieces:
     value = {letter: byte for byte, letter in enumerate(byte_letters())}
     pieces = [bytes(map(value.__getitem__, piece)) for piece in vocabulary if all(x in value for x in piece)]
     counter = PieceCounter(pieces)
-    return KnownPieces(lambda word: counter.count(b" " + word), KEPT_WORDS)
+    return KnownPieces(lambda word: counter.count(b" " + word))
 
 
 def piece_count(text: Column | str, vocabulary: str | None = None) -> Column:

@@ -95,3 +95,13 @@ def test_piece_counts_of_odd_texts(spark):
     counts = dict(map(tuple, docs.select("doc_id", wordpiece.piece_count("text")).collect()))
     assert [counts[n] for n in range(3)] == [0, 0, 0]
     assert counts[len(ODD_TEXTS) - 1] % 30_000 == 0
+
+
+def test_known_pieces_take_bounded_memory(monkeypatch):
+    monkeypatch.setattr(bpe, "KEPT_BYTES", 50_000)
+    known = bpe.KnownPieces(str.encode)
+    for n in range(5_000):
+        assert known[f"{n}"] == b"%d" % n
+        assert known["x" * 999 + str(n)].endswith(b"x%d" % n)
+        assert len(known) * known.ENTRY < bpe.KEPT_BYTES and all(len(piece) < 10 for piece in known)
+    assert known["4999"] == b"4999"
