@@ -46,6 +46,11 @@ def city_change_operations(spark: SparkSession, root: str) -> DataFrame:
             .select("card_num", "passport_num", "trans_date", "amt", "terminal_city", "previous_city"))
 
 
+def amount_probing_attacks(spark: SparkSession, root: str) -> DataFrame:
+    """Whole attacks on a card: rejected operations of falling amounts, and how much the last one took."""
+    return rules.amount_probing_attacks(FraudModel(spark, root).collapsed)
+
+
 def amount_probing_operations(spark: SparkSession, root: str) -> DataFrame:
     """Rule 4: a rejected operation for less than the previous amount, unless rule 3 fires."""
     return (rules.amount_probing_operations(FraudModel(spark, root).sequence)
@@ -138,6 +143,23 @@ CITY_CHANGE_OPERATIONS_SQL = WAREHOUSE_CTES + """
 SELECT card_num, passport_num, trans_date, amt, terminal_city, previous_city FROM seq WHERE city_changed
 """
 
+AMOUNT_PROBING_ATTACKS_SQL = WAREHOUSE_CTES + """,
+linked AS (
+  SELECT *, coalesce(contains(lag(oper_result) OVER w, 'REJECT') AND amt < lag(amt) OVER w, false) AS continues,
+         row_number() OVER w AS place
+  FROM collapsed
+  WINDOW w AS (PARTITION BY card_num, passport_num ORDER BY trans_date NULLS LAST, amt NULLS LAST, terminal_city NULLS LAST)
+),
+chained AS (
+  SELECT *, count(*) FILTER (WHERE NOT continues) OVER (PARTITION BY card_num, passport_num ORDER BY place) AS chain
+  FROM linked
+)
+SELECT card_num, passport_num, arg_min(trans_date, place) AS started, arg_max(trans_date, place) AS ended,
+       count(*) AS attempts, first(amt ORDER BY place) AS first_amt, last(amt ORDER BY place) AS last_amt,
+       CASE WHEN last(oper_result ORDER BY place) = 'SUCCESS' THEN last(amt ORDER BY place) END AS taken_amt
+FROM chained GROUP BY card_num, passport_num, chain HAVING count(*) > 1
+"""
+
 AMOUNT_PROBING_OPERATIONS_SQL = WAREHOUSE_CTES + """
 SELECT card_num, passport_num, trans_date, amt, previous_amt FROM seq
 WHERE NOT coalesce(city_changed, false) AND amount_drop > 0 AND oper_result LIKE '%REJECT%'

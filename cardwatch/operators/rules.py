@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import is_expired
-from cardwatch.operators.sequence import with_previous
+from cardwatch.operators.sequence import number_rows, with_previous
 
 #: Amount a card's first operation is compared with by the amount-probing rule.
 FIRST_AMOUNT = 1000
@@ -108,6 +108,26 @@ def amount_probing_operations(sequence: DataFrame) -> DataFrame:
     return sequence.where(not_city & (F.col("amount_drop") > 0) & F.col("oper_result").like("%REJECT%"))
 
 
+def amount_probing_attacks(collapsed: DataFrame) -> DataFrame:
+    """Chains of operations on a card, each for less than the rejected one before it; one row per chain.
+
+    ``taken_amt`` is the last amount if that operation succeeded. In a row of continuing operations, the place among all
+    of the card's operations and the place among its continuing ones grow alike, so their difference names the chain.
+    """
+    rows = with_previous(collapsed.select(*SEQUENCE_GROUP, *SEQUENCE_ORDER, "oper_result"), SEQUENCE_GROUP, SEQUENCE_ORDER,
+                         ("trans_date", "amt", "oper_result"))
+    continues = F.col("has_prev") & F.col("prev_oper_result").contains("REJECT") & (F.col("amt") < F.col("prev_amt"))
+    placed = number_rows(rows.withColumn("continues", F.coalesce(continues, F.lit(False))), SEQUENCE_GROUP, SEQUENCE_ORDER, "place")
+    chained = number_rows(placed.where("continues"), SEQUENCE_GROUP, SEQUENCE_ORDER, "turn")
+    chains = chained.groupBy(*SEQUENCE_GROUP, (F.col("place") - F.col("turn")).alias("chain")).agg(
+        F.min_by(F.struct("prev_trans_date", "prev_amt"), "place").alias("first"),
+        F.max_by(F.struct("trans_date", "amt", "oper_result"), "place").alias("last"), (F.count(F.lit(1)) + 1).alias("attempts"))
+    return chains.select(
+        *SEQUENCE_GROUP, F.col("first.prev_trans_date").alias("started"), F.col("last.trans_date").alias("ended"), "attempts",
+        F.col("first.prev_amt").alias("first_amt"), F.col("last.amt").alias("last_amt"),
+        F.when(F.col("last.oper_result") == "SUCCESS", F.col("last.amt")).alias("taken_amt"))
+
+
 def sequence_event_type() -> F.Column:
     """'3' for a change of city, else '4' for amount probing, else NULL."""
     probing = (F.col("amount_drop") > 0) & F.col("oper_result").like("%REJECT%")
