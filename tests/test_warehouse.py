@@ -2,10 +2,14 @@
 
 from pyspark.sql import functions as F
 
+from cardwatch.functions import batch_date_of
 from cardwatch.plans.daily_load import (Batch, LoadInterrupted, STEPS, TableFeeds, load_summary, run_all_days,
                                         run_daily_load)
 from cardwatch.plans.model import FraudModel
+from cardwatch.plans.recovery import recover_operations
 from cardwatch.plans.warehouse import Warehouse
+from cardwatch.sinks.tables import write_batch_partition
+from cardwatch.sources.transactions import parses_when_mended
 from tests.helpers import rows_of
 
 DAYS = 4
@@ -94,3 +98,14 @@ def test_files_that_arrive_late_are_loaded(spark, sf001, tmp_path):
     last = late.read("rep_fraud_daily").where(F.col("batch_date") == F.lit(three.batch_date)).drop("batch_date")
     assert rows_of(last) == rows_of(late.read("rep_fraud"))
     assert len(rows_of(late.read("rep_fraud"))) >= len(rows_of(whole.read("rep_fraud"))) > 0
+
+
+def test_recovery_leaves_only_rows_that_are_still_wrong(spark, sf001, tmp_path):
+    """On a warehouse whose quarantine holds the rejected rows of all days."""
+    wh, model = Warehouse(spark, str(tmp_path / "recovery")), FraudModel(spark, sf001)
+    wh.init()
+    rejected = model.quarantine.withColumn("batch_date", batch_date_of("source_file"))
+    write_batch_partition(rejected, wh.path("stg_quarantine"))
+    recover_operations(model, wh)
+    left = rows_of(wh.read("stg_quarantine"))
+    assert left == rows_of(rejected.where(~parses_when_mended())) != rows_of(rejected)
