@@ -37,11 +37,12 @@ def read_transactions_csv(spark: SparkSession, paths: str | list[str]) -> DataFr
 def unpack_transactions(files: DataFrame) -> DataFrame:
     """Raw rows of whole transactions files (path, content), tagged with ``source_file``.
 
-    The header, and with it a byte-order mark, is skipped; an empty or missing field is NULL. For files too large to
-    be one value, use :func:`read_transactions_csv`.
+    The header, and with it a byte-order mark, is skipped; an empty or missing field is NULL, and carriage returns are
+    no text. For files too large to be one value, use :func:`read_transactions_csv`.
     """
+    text = F.replace(F.col("content").cast("string"), F.lit("\r"))
     lines = files.select(F.substring_index("path", "/", -1).alias("source_file"),
-                         F.posexplode(F.split(F.col("content").cast("string"), r"\r?\n")).alias("number", "line"))
+                         F.posexplode(F.split(text, "\n")).alias("number", "line"))
     fields = F.split("line", ";")
     return lines.where("number > 0 AND line != ''").select("source_file", *[
         F.nullif(F.get(fields, F.lit(i)), F.lit("")).alias(name)

@@ -10,6 +10,7 @@ from cardwatch.plans.daily_load import LandingFeeds, TableFeeds, load_summary, m
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.sources.batches import read_landed_files
 from cardwatch.sources.tables import read_table
+from cardwatch.sources.transactions import unpack_transactions
 from cardwatch.sources.workbooks import new_workbook, renewed_workbooks, sheet_rows, workbook_rows
 from tests.helpers import rows_of
 
@@ -82,3 +83,11 @@ def test_renewed_workbooks_hold_the_same_rows(spark):
 def test_workbook_without_a_known_sheet_is_refused():
     with pytest.raises(ValueError, match="terminals or blacklist"):
         sheet_rows(new_workbook("other", [["a"]]))
+
+
+def test_carriage_returns_are_no_text(spark):
+    # made-up lines; the last one ends in a carriage return alone
+    content = b"\xef\xbb\xbfheader\r\n1;2026-04-01 10:00:00;5;c;PAYMENT;SUCCESS;T1\r\n\r\n2;;;;;;T2\r"
+    files = spark.createDataFrame([("a/transactions_01042026.txt", bytearray(content))], "path string, content binary")
+    rows = unpack_transactions(files).select("trans_id", "terminal", "amount").collect()
+    assert sorted(map(tuple, rows)) == [("1", "T1", "5"), ("2", "T2", None)]
