@@ -17,11 +17,12 @@ from cardwatch.operators.report import REPORT_COLUMNS
 from cardwatch.plans import daily_load
 from cardwatch.plans.daily_load import (LandingFeeds, LoadInterrupted, TableFeeds, load_summary, missing_files,
                                         run_all_days, run_daily_load)
+from cardwatch.plans.listings import recover_listings
 from cardwatch.plans.model import FraudModel
 from cardwatch.plans.recovery import recover_operations
 from cardwatch.plans.warehouse import PARTITIONED, Warehouse
 from cardwatch.session import new_run_dir
-from cardwatch.sinks.tables import export_name, export_report_csv, read_report_csv
+from cardwatch.sinks.tables import export_name, export_report_csv, read_report_csv, write_batch_partition
 from cardwatch.sources.tables import read_table
 from cardwatch.sources.workbooks import renewed_workbooks, workbook_rows
 
@@ -105,6 +106,14 @@ def recover_lost_operations(spark: SparkSession, root: str) -> DataFrame:
     return recover_operations(FraudModel(spark, root), _warehouse(spark, "recovery"))
 
 
+def recover_lost_listings(spark: SparkSession, root: str) -> DataFrame:
+    """List passports that the loads missed as back-dated, undated or written differently; return the new report."""
+    wh, model = _warehouse(spark, "listings"), FraudModel(spark, root)
+    wh.init()
+    write_batch_partition(model.fact_passport_blacklist, wh.path("fact_passport_blacklist"))
+    return recover_listings(model, wh)
+
+
 def maintain_fraud_report(spark: SparkSession, root: str) -> DataFrame:
     """Keep the four-rule report up to date over all days; return what each day added, removed or changed."""
     wh = _warehouse(spark, "upkeep")
@@ -201,3 +210,17 @@ SELECT max(trans_date) AS event_dt, passport_num AS passport, max(fio) AS fio, m
             WHEN max(trans_date) > max(trans_date) FILTER (WHERE NOT recovered) THEN 'later' ELSE 'same' END AS change
 FROM findings WHERE event_type IS NOT NULL GROUP BY passport_num, event_type
 """
+
+RECOVER_LOST_LISTINGS_SQL = WAREHOUSE_CTES + r"""
+, judged AS (
+  SELECT *, NOT account_expired AND replace(passport_num, ' ', '') IN (
+              SELECT replace(passport_num, ' ', '') FROM passport_blacklist WHERE passport_num IS NOT NULL) AS on_any_list,
+         account_expired OR expired OR blacklisted AS found_before
+  FROM flagged
+)
+SELECT max(trans_date) AS event_dt, passport_num AS passport, max(fio) AS fio, max(phone) AS phone,
+       CASE WHEN account_expired THEN '2' ELSE '1' END AS event_type, max(trans_date) AS report_dt,
+       CASE WHEN NOT bool_or(found_before) THEN 'new'
+            WHEN max(trans_date) > max(trans_date) FILTER (WHERE found_before) THEN 'later' ELSE 'same' END AS change
+FROM judged WHERE found_before OR on_any_list GROUP BY passport_num, account_expired
+"""

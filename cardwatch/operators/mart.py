@@ -25,16 +25,19 @@ MART_COLUMNS = ("client_id", "fio", "passport_num", "passport_valid_to", "phone"
 
 #: Copies of the city table that the operations of one terminal are spread over.
 CITY_COPIES = 16
+#: The days from and until which a version of a client or account holds, where versions are kept.
+PERIODS = ("hist_clients_from", "hist_clients_until", "hist_accounts_from", "hist_accounts_until")
 #: What may be known of a card's holder before the operations are joined.
-HOLDER_MARKS = ("blacklisted", "listed_on")
+HOLDER_MARKS = ("blacklisted", "listed_on", "missed", *PERIODS)
 
 
 def card_holders(clients: DataFrame, accounts: DataFrame, cards: DataFrame) -> DataFrame:
     """Cards with their account expiry and the owning client's identity."""
     cl = clients.select("client_id", full_name("last_name", "first_name", "patronymic").alias("fio"),
-                        "passport_num", "passport_valid_to", "phone")
+                        "passport_num", "passport_valid_to", "phone", *(c for c in PERIODS if c in clients.columns))
     ac = accounts.select(F.col("account_num"), F.col("valid_to").alias("acc_valid_to"),
-                         F.col("client").alias("client_id"))
+                         F.col("client").alias("client_id"),
+                         *(c for c in PERIODS if c in accounts.columns))
     cr = cards.select("card_num", "account_num", dimension_card_key("card_num").alias("card_key"))
     return cl.join(ac, "client_id").join(cr, "account_num").drop("account_num")
 

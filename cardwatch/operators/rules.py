@@ -32,10 +32,10 @@ def mark_blacklisted(holders: DataFrame, listed: DataFrame) -> DataFrame:
     """Add ``blacklisted`` and ``listed_on`` to card holders.
 
     ``listed`` holds the listed passports, one row each, with the day each was
-    first stored. Marking holders, not their operations, keeps a busy client's
+    first stored and maybe whether the daily loads ``missed`` it. Marking holders, not their operations, keeps a busy client's
     operations out of this join.
     """
-    known = listed.select(F.col("passport_num").alias("_listed"), "listed_on")
+    known = listed.select(F.col("passport_num").alias("_listed"), "listed_on", *(c for c in ("missed",) if c in listed.columns))
     return (holders.join(known, holders["passport_num"] == known["_listed"], "left")
             .withColumn("blacklisted", F.col("_listed").isNotNull()).drop("_listed"))
 

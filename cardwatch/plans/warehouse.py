@@ -22,7 +22,7 @@ from cardwatch import schemas
 PARTITIONED = ("stg_quarantine", "meta_watermark", "fact_transactions", "fact_passport_blacklist",
                "dim_terminals", "dim_cards", "dim_accounts", "dim_clients", "meta_ledger", "rep_fraud_daily",
                "alerts_documents", "card_operations", "card_states", "unplaced_cards", "rep_fraud_changes",
-               "snap_terminals", "snap_clients", "snap_accounts", "snap_cards", "stg_refused")
+               "snap_terminals", "snap_clients", "snap_accounts", "snap_cards", "stg_refused", "hist_clients", "hist_accounts")
 
 #: The watermark seed, older than any operation.
 SEED_DATE = dt.date(1900, 1, 1)
@@ -40,6 +40,8 @@ EXTRA_TABLES = {
                             *schemas.AUDIT, ("deleted", T.BooleanType()))
        for name, columns in (("snap_terminals", schemas.DIM_TERMINALS), ("snap_clients", schemas.DIM_CLIENTS),
                              ("snap_accounts", schemas.DIM_ACCOUNTS), ("snap_cards", schemas.DIM_CARDS))},
+    "hist_clients": schemas.STG_CLIENTS,
+    "hist_accounts": schemas.STG_ACCOUNTS,
     "stg_refused": schemas.struct(("table_name", schemas.S), ("column_name", schemas.S), ("content", schemas.S)),
     "alerts_documents": schemas.struct(("batch_date", schemas.D), ("trans_id", schemas.S), ("trans_date", schemas.TS),
                                        ("passport_num", schemas.S), ("card_num", schemas.S), ("event_type", schemas.S)),
