@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from cardwatch.llm.text import read_documents, whole_text
-from cardwatch.session import new_run_dir
 
 GOOD, BAD, ABSTAIN = 1, 0, 2
 #: Per heuristic: what it measures, up to which value a document is good, and from which it is bad.
@@ -126,48 +125,55 @@ def fit_scorer(vectors: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return weights
 
 
-def quality_score(text: Column | str, weights: np.ndarray) -> Column:
-    """How probably each text is good, by the linear scorer."""
+def judge(weak_labels: np.ndarray, weights: np.ndarray) -> Column:
+    """What the heuristics and the linear scorer make of each text: weak_label and quality."""
 
-    @pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: float(1 / (1 + np.exp(-(hashed(text) @ weights[:-1] + weights[-1]))))).astype(float)
+    @pandas_udf("weak_label double, quality double")
+    def judged(texts: pd.Series) -> pd.DataFrame:
+        scores = [float(1 / (1 + np.exp(-(hashed(text) @ weights[:-1] + weights[-1])))) if text else 0.0 for text in texts]
+        return pd.DataFrame({"weak_label": weak_labels[[votes(text) for text in texts]], "quality": scores})
 
-    return score(whole_text(text))
+    return judged(whole_text("text"))
+
+
+def training_sample(docs: DataFrame, weak_labels: np.ndarray, shares: dict[bool, float]) -> pd.DataFrame:
+    """Vectors and weak labels of the given share of good (True) and bad (False) documents, chosen by doc_id.
+
+    Rows without an id aren't chosen, and of rows with one id only one, so the sample stays small.
+    """
+    label = pandas_udf(lambda texts: pd.Series(weak_labels[texts.map(votes).to_numpy(dtype=int)]), "double")
+    vectorised = pandas_udf(lambda texts: texts.map(lambda text: hashed(text).tobytes()), "binary")
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    share = F.when(F.col("weak_label") >= 0.5, shares.get(True, 0.0)).otherwise(shares.get(False, 0.0))
+    picked = (docs.where(F.col("doc_id").isNotNull() & (chance < max(shares.values(), default=0.0)))
+              .select("doc_id", whole_text("text").alias("text")).withColumn("weak_label", label("text")).where(chance < share))
+    one = picked.groupBy("doc_id").agg(F.min(F.struct("text", "weak_label")).alias("one"))
+    return one.orderBy("doc_id").select(vectorised("one.text").alias("vector"), "one.weak_label").toPandas()
 
 
 def score_quality(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, weak_label, quality and kept.
+    """One row per row of ``docs``: doc_id, weak_label, quality and kept.
 
     ``weak_label`` is the probability by the heuristics' votes, ``quality`` that of the scorer, and ``kept`` whether
-    their mean is one half or more, so that neither alone condemns a text of a few words. An empty or null text gets 0. Without any good or any bad documents to learn from, the
-    scorer gives what it learns from the other kind.
+    their mean is one half or more, so that neither alone condemns a text of a few words. An empty or null text gets a
+    quality of 0. Rows without a doc_id or with a repeated one are each judged by their own text. Without any good or any
+    bad documents to learn from, the scorer gives what it learns from the other kind.
     """
-    spark = docs.sparkSession
-    path = f"{new_run_dir(spark, 'votes')}/votes"
     voted = pandas_udf(lambda texts: texts.map(votes).astype("int64"), "long")
-    docs.select("doc_id", voted(whole_text("text")).alias("votes")).write.parquet(path)
     # One row per pattern, 3 ** len(HEURISTICS) at most.
-    patterns = spark.read.parquet(path).groupBy("votes").count().toPandas().sort_values("votes")
-    belief = learn_reliability(patterns["votes"].to_numpy(), patterns["count"].to_numpy()) if len(patterns) else []
-    weak = spark.createDataFrame([(int(v), float(b), int(c)) for v, b, c in zip(patterns["votes"], belief, patterns["count"])],
-                                 "votes long, weak_label double, documents long")
-    labelled = spark.read.parquet(path).join(F.broadcast(weak), "votes")
-
-    kinds = pd.Series(patterns["count"].to_numpy(), dtype=float).groupby(np.asarray(belief) >= 0.5).sum()
-    share = F.when(F.col("weak_label") >= 0.5, TRAINING_DOCS / max(1, kinds.get(True, 1))).otherwise(
-        TRAINING_DOCS / max(1, kinds.get(False, 1)))
-    picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("doc_id", "weak_label")
-    vectorised = pandas_udf(lambda texts: texts.map(lambda text: hashed(text).tobytes()), "binary")
-    sample = (docs.select("doc_id", "text").join(picked, "doc_id").orderBy("doc_id")
-              .select(vectorised(whole_text("text")).alias("vector"), "weak_label").toPandas())
+    patterns = docs.select(voted(whole_text("text")).alias("votes")).groupBy("votes").count().toPandas().sort_values("votes")
+    weak_labels = np.full(3 ** len(HEURISTICS), 0.5)
+    shares = {}
+    if len(patterns):
+        codes, counts = patterns["votes"].to_numpy(), patterns["count"].to_numpy()
+        weak_labels[codes] = learn_reliability(codes, counts)
+        good = weak_labels[codes] >= 0.5
+        shares = {kind: TRAINING_DOCS / counts[good == kind].sum() for kind in (True, False) if (good == kind).any()}
+    sample = training_sample(docs, weak_labels, shares)
     vectors = np.frombuffer(b"".join(sample["vector"]), dtype=np.float32).reshape(-1, BUCKETS)
     weights = fit_scorer(vectors, sample["weak_label"].to_numpy(dtype=np.float32)) if len(sample) else np.zeros(BUCKETS + 1)
-
-    scored = docs.select("doc_id", F.when(F.length(whole_text("text")) > 0, quality_score("text", weights))
-                         .otherwise(0.0).alias("quality"))
-    return (scored.join(labelled.select("doc_id", "weak_label").dropDuplicates(["doc_id"]), "doc_id")
-            .select("doc_id", "weak_label", "quality", (F.col("quality") + F.col("weak_label") >= 1).alias("kept")))
+    judged = docs.select("doc_id", judge(weak_labels, weights).alias("judged")).select("doc_id", "judged.*")
+    return judged.withColumn("kept", F.col("quality") + F.col("weak_label") >= 1)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
