@@ -7,6 +7,7 @@ ledger lacks, and joins the findings of all versions in force back to every docu
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,20 +41,27 @@ FRAMED_RULES = (
 RULES = BASE_RULES + FRAMED_RULES
 
 SPANS = "array<struct<start:int,end:int>>"
+#: Matches that are added up in one go.
+CHUNK = 256
 LEDGER = f"blob_id binary, scans array<struct<kind:string,version:int,spans:{SPANS}>>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, rule: Rule) -> Column:
     """Where the rule's matches lie, in code points, end exclusive.
 
-    The pieces between the matches and the matches themselves alternate, so running lengths give the places.
+    The pieces between the matches and the matches themselves alternate, so running lengths give the places. Matches are
+    added up in chunks, as a list that grows by one match is copied each time.
     """
     pattern = F.lit(rule.pattern)
     pieces = F.transform(F.split(text, rule.pattern, -1), F.length)
     found = F.arrays_zip(F.slice(pieces, 1, F.size(pieces) - 1).alias("gap"),
                          F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("size"),
                          F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("counted"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def add(done: Column, match: Column) -> Column:
         begin = done["at"] + match["gap"]
@@ -62,8 +70,17 @@ def spans(text: Column, rule: Rule) -> Column:
         return F.struct(end.alias("at"), F.when(match["counted"] >= rule.least, F.concat(done["spans"], span))
                         .otherwise(done["spans"]).alias("spans"))
 
-    return F.when(text.rlike(rule.pattern), F.aggregate(found, start, add, lambda done: done["spans"])).otherwise(
-        F.array().cast(SPANS))
+    def chunked(matches: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(matches), F.lit(CHUNK))
+        return F.transform(firsts, lambda first: F.slice(matches, first, CHUNK))
+
+    def located(chunks: Column) -> Column:
+        lengths = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), lambda sum_, m: sum_ + m["gap"] + m["size"]))
+        return bound(lengths, lambda lengths: F.flatten(F.transform(chunks, lambda chunk, number: F.aggregate(
+            chunk, F.struct(F.aggregate(F.slice(lengths, F.lit(1), number), F.lit(0), lambda sum_, length: sum_ + length).alias("at"),
+                            F.array().cast(SPANS).alias("spans")), add, lambda done: done["spans"]))))
+
+    return F.when(text.rlike(rule.pattern), bound(bound(found, chunked), located)).otherwise(F.array().cast(SPANS))
 
 
 def scan_unseen(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -98,6 +98,13 @@ def test_secret_spans_and_ledger(spark):
     assert {len(r["scans"]) for r in spark.read.parquet(ledger).collect()} == {1, len(secret_scan.RULES)}
 
 
+def test_many_secrets_in_one_text(spark):
+    """100,000 made-up secrets, every third of them too short to count."""
+    text = " ".join(f"token={'x' * (5 + n % 3)}{'é' * (n % 2)}" for n in range(100_000))
+    (found,) = secret_scan.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r["start"], r["end"]) for r in found["findings"]] == [m.span() for m in re.finditer("token=x{6,}", text)]
+
+
 def test_each_version_of_a_document_has_its_own_secrets(spark):
     """Made-up secrets in two texts of one document, and in one without an id."""
     texts = {"password = first1": 17, "now the token: second22": 23, "nothing": None, "secret=third333": 15}
@@ -150,6 +157,26 @@ def test_quality_agrees_with_labels(spark, sf01):
     assert np.mean([r["kept"] for r in scored if r["good"]]) > 0.98
 
 
+def test_quality_is_that_of_one_process(spark):
+    """Made-up good and bad texts, some without an id or with a repeated one; all that have one are learnt from."""
+    good, bad = "the cat sat on the mat and looked at %d birds in a tree ", "BUY!!! $$$ now now now ### %d "
+    rows = [(n, (bad if n % 4 == 0 else good) % n * (1 + n % 3)) for n in range(80)]
+    docs = spark.createDataFrame([*rows, rows[5], (None, good % 1), (None, bad % 2), (90, None)], "doc_id long, text string")
+    texts = [row["text"] or "" for row in docs.collect()]
+    codes, counts = np.unique([quality.votes(text) for text in texts], return_counts=True)
+    weak = dict(zip(codes, quality.learn_reliability(codes, counts)))
+    learnt = [text for _, text in rows] + [""]
+    weights = quality.fit_scorer(np.stack([quality.hashed(text) for text in learnt]),
+                                 np.array([weak[quality.votes(text)] for text in learnt], dtype=np.float32))
+    found = quality.score_quality(docs).collect()
+    assert len(found) == len(texts) and sum(row["doc_id"] is None for row in found) == 2
+    for row, text in zip(found, texts):
+        score = 1 / (1 + np.exp(-(quality.hashed(text) @ weights[:-1] + weights[-1]))) if text else 0
+        assert row["weak_label"] == pytest.approx(weak[quality.votes(text)]) and row["quality"] == pytest.approx(score, abs=1e-3)
+        assert row["kept"] == (row["quality"] + row["weak_label"] >= 1)
+    assert {row["kept"] for row in found} == {True, False}
+
+
 def test_quality_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "!"), (4, "a few words"), (4, "a few words")], "doc_id long, text string")
     assert {r["doc_id"]: r["quality"] for r in quality.score_quality(docs).collect()}[1] == 0
