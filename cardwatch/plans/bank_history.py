@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import mart, report, rules
 from cardwatch.plans.model import FraudModel
 from cardwatch.plans.warehouse import Warehouse
-from cardwatch.sinks.tables import overwrite_table, replace_day, run_together
+from cardwatch.sinks.tables import replace_day, run_together
 from cardwatch.sources import bank
 
 #: Tables of versions and the keys of their rows.
@@ -62,5 +62,5 @@ def dated_report(model: FraudModel, wh: Warehouse) -> DataFrame:
     operations = mart.transaction_mart(holders, model.fact_transactions, model.terminal_cities)
     day = F.to_date("trans_date")
     then = operations.where(holds("hist_clients", day) & holds("hist_accounts", day))
-    overwrite_table(report.fraud_report(rules.flag_operations(then)), wh.path("rep_fraud"))
+    wh.replace_report(report.fraud_report(rules.flag_operations(then)))
     return wh.read("rep_fraud")

@@ -16,7 +16,7 @@ A file that arrives after its day was loaded has the day loaded again. Tables fe
 delivered keep their rows, later days keep what they stored, and their reports are updated anew.
 
 Every write replaces only the day's own ``batch_date`` partition, also by nothing (or, for
-staging and the current report, the whole table), and stored state is read
+staging, the whole table), and stored state is read
 from other days' partitions, so a day stopped at any point can simply
 be run again. Independent writes of one step run as concurrent Spark jobs.
 """
@@ -171,7 +171,7 @@ def write_report(wh: Warehouse, day: dt.date, watermark: dt.datetime, rule_set:
     def export():
         exported["path"] = export_report_csv(current, wh.path("exports"), export_name(watermark))
 
-    writes = [lambda: overwrite_table(current, wh.path("rep_fraud")), export]
+    writes = [lambda: wh.replace_report(current), export]
     if alerts:
         writes.append(lambda: write_batch_partition(document_alerts(wh, day), wh.path("alerts_documents")))
     run_together(*writes)

@@ -64,7 +64,7 @@ def recover_listings(model: FraudModel, wh: Warehouse) -> DataFrame:
         whole = whole.unionByName(wh.day("rep_fraud_daily", last).where(F.col("event_type").isin("3", "4")))
     overwrite_table(whole, wh.path("stg_report"))
     whole = spark.read.parquet(wh.path("stg_report"))
-    writes = [partial(overwrite_table, whole, wh.path("rep_fraud"))]
+    writes = [partial(wh.replace_report, whole)]
     if last:
         writes.append(partial(replace_day, whole, wh.path("rep_fraud_daily"), last))
     run_together(*writes)

@@ -47,7 +47,7 @@ def recover_operations(model: FraudModel, wh: Warehouse) -> DataFrame:
     findings = report.document_findings(model.flagged(("recovered",), operations))
     overwrite_table(report.changed_report(findings), wh.path("changes"))
     changes = model.spark.read.parquet(wh.path("changes"))
-    overwrite_table(changes.drop("change"), wh.path("rep_fraud"))
+    wh.replace_report(changes.drop("change"))
 
     still_wrong = model.quarantine.where(~transactions.parses_when_mended())
     # All days at once, so that nothing stays of a day whose rows were all repaired.

@@ -1,8 +1,9 @@
 """The warehouse: table layout, creation and reads of prior state.
 
 A warehouse is a folder of Parquet tables. Tables written per batch are
-partitioned by ``batch_date``; staging tables and the current report are
-overwritten whole. A day's load never reads the partitions that it writes
+partitioned by ``batch_date``; staging tables are
+overwritten whole. The current report is written apart and then
+put in place in a single step. A day's load never reads the partitions that it writes
 itself, so a day that is run again after a stop sees exactly the inputs of
 its first run and rewrites the same output.
 """
@@ -10,6 +11,7 @@ its first run and rewrites the same output.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,7 @@ PARTITIONED = ("stg_quarantine", "meta_watermark", "fact_transactions", "fact_pa
 SEED_DATE = dt.date(1900, 1, 1)
 
 EXTRA_TABLES = {
+    "meta_reports": schemas.struct(("number", T.LongType()), ("folder", schemas.S)),
     "rep_fraud_daily": schemas.struct(("batch_date", schemas.D), *[(f.name, f.dataType) for f in schemas.REPORT.fields]),
     "rep_fraud_changes": schemas.struct(("change", schemas.S), *[(f.name, f.dataType) for f in schemas.REPORT.fields]),
     "card_operations": schemas.struct(*[(f.name, f.dataType) for f in schemas.STG_TRANSACTIONS.fields],
@@ -70,7 +73,25 @@ class Warehouse:
         return _with_batch(base) if name in PARTITIONED else base
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
+        folder = (self._last_report() or {}).get("folder", name) if name == "rep_fraud" else name
+        return self.spark.read.schema(self.schema(name)).parquet(self.path(folder))
+
+    # --- the current report -----------------------------------------------------------------------
+    def _last_report(self) -> dict | None:
+        last = self.read("meta_reports").orderBy(F.desc("number")).first()
+        return last and last.asDict()
+
+    def replace_report(self, rows: DataFrame) -> None:
+        """Make ``rows`` the current report.
+
+        They are written to a folder of their own, which one appended row then names. Until that row is there, readers
+        get the old report, also when the write is stopped; those that are reading it can finish.
+        """
+        folder = f"rep_fraud_{uuid.uuid4().hex}"
+        rows.write.parquet(self.path(folder))
+        number = (self._last_report() or {"number": 0})["number"] + 1
+        self.spark.createDataFrame([(number, folder)], self.schema("meta_reports")).coalesce(1).write.mode("append").parquet(
+            self.path("meta_reports"))
 
     def day(self, name: str, batch_date) -> DataFrame:
         """What one loaded day wrote, without its date; no other day's folder is listed."""

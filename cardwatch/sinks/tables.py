@@ -7,6 +7,7 @@ time: running a day again overwrites that day's output and never touches other d
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -27,7 +28,7 @@ def run_together(*writes: Callable[[], None]) -> None:
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace a whole table (staging tables, the current report)."""
+    """Replace a whole table (staging tables)."""
     df.write.mode("overwrite").parquet(path)
 
 
@@ -54,17 +55,31 @@ def export_report_csv(report: DataFrame, directory: str, name: str) -> str:
     Times are written ``yyyy-MM-dd HH:mm:ss``, NULLs as empty fields, and
     text exactly (trailing spaces kept). An empty report gives a header-only
     file. Rows are numbered in the order in which they reach the file, without
-    a sort. Returns the path of the written folder; a failed write raises.
+    a sort. The finished file gets its name in one step, in place of an earlier
+    one. Returns its path; a failed write raises.
     """
     numbered = report.repartition(1).select(F.monotonically_increasing_id().alias(""), *REPORT_COLUMNS)
-    out = f"{directory.rstrip('/')}/{name}.csv"
-    (numbered.write.mode("overwrite")
+    out, unfinished = f"{directory.rstrip('/')}/{name}.csv", f"{directory.rstrip('/')}/_{name}-{uuid.uuid4().hex}"
+    (numbered.write
      .options(header=True, timestampNTZFormat=EXPORT_TIME_FORMAT, ignoreLeadingWhiteSpace=False,
               ignoreTrailingWhiteSpace=False, emptyValue="", encoding="UTF-8")
-     .csv(out))
+     .csv(unfinished))
+    move_only_file(report.sparkSession, unfinished, out)
     return out
 
 
+def move_only_file(spark: SparkSession, folder: str, target: str) -> None:
+    """Move the one data file that a job wrote to ``folder`` to ``target``, on whatever file system they are."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source = hadoop.Path(folder)
+    files = hadoop.FileContext.getFileContext(source.toUri(), spark._jsc.hadoopConfiguration())
+    (part,) = files.util().globStatus(hadoop.Path(source, "part-*"))
+    overwrite = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    overwrite[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    files.rename(part.getPath(), hadoop.Path(target), overwrite)
+    files.delete(source, True)
+
+
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported report back as text fields, with ``row_index`` as an integer."""
     schema = ", ".join(f"`{c}` string" for c in EXPORT_COLUMNS)

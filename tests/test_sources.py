@@ -1,7 +1,6 @@
 """Reading transactions files and writing the report export."""
 
 import datetime as dt
-import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -39,8 +38,7 @@ def test_report_export_format(spark, tmp_path):
     report = spark.createDataFrame(rows, "event_dt timestamp_ntz, passport string, fio string, phone string, "
                                          "event_type string, report_dt timestamp_ntz")
     out = export_report_csv(report, str(tmp_path), "report_2021-03-02_235759")
-    part = [f for f in os.listdir(out) if f.startswith("part-")][0]
-    lines = open(os.path.join(out, part), encoding="utf-8").read().splitlines()
+    lines = open(out, encoding="utf-8").read().splitlines()
     assert lines[0] == ",event_dt,passport,fio,phone,event_type,report_dt"
     assert lines[1] == "0,2021-03-02 23:57:59,0000 000002,L2 F2 ,,1,2021-03-02 23:57:59"
     back = read_report_csv(spark, out).collect()
@@ -51,8 +49,7 @@ def test_empty_report_export_is_header_only(spark, tmp_path):
     empty = spark.createDataFrame([], "event_dt timestamp_ntz, passport string, fio string, phone string, "
                                       "event_type string, report_dt timestamp_ntz")
     out = export_report_csv(empty, str(tmp_path), "report_empty")
-    part = [f for f in os.listdir(out) if f.startswith("part-")][0]
-    assert open(os.path.join(out, part), encoding="utf-8").read() == ",event_dt,passport,fio,phone,event_type,report_dt\n"
+    assert open(out, encoding="utf-8").read() == ",event_dt,passport,fio,phone,event_type,report_dt\n"
     assert read_report_csv(spark, out).where(F.col("row_index").isNotNull()).count() == 0
 
 
