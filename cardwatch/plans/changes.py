@@ -69,7 +69,7 @@ class ChangedDimensions:
         stays as it is.
         """
         stage_name, key = SNAPSHOTS[name]
-        old = self.wh.day(name, self.before) if self.before else self.wh.read(name).drop("batch_date").where(F.lit(False))
+        old = self.wh.day(name, self.before)
         if not delivered:
             replace_day(old, self.wh.path(name), self.day)
             return

@@ -120,8 +120,9 @@ class TableFeeds:
 class LandingFeeds(TableFeeds):
     """Daily files whole, as a landing folder or a table of files holds them: text files and workbooks.
 
-    ``files`` has a path and the content of each file. They are unpacked once into a run folder, one partition per
-    file name, so each day's load reads only its own rows. The bank tables are read from ``root``.
+    ``files`` has a path and the content of each file. They are unpacked once, one partition per file name, so each
+    day's load reads only its own rows. The bank tables are read from ``root``. The unpacked rows are kept in
+    ``folder``, a new run folder by default; feeds over an earlier folder hold its files too.
     """
 
     TABLES = {
@@ -130,21 +131,33 @@ class LandingFeeds(TableFeeds):
         "blacklist": ("passport_blacklist", partial(sheet_table, sheet="blacklist")),
     }
 
-    def __init__(self, spark: SparkSession, files: DataFrame, root: str):
+    LISTING = "file_name string, kind string, batch_date date"
+
+    def __init__(self, spark: SparkSession, files: DataFrame | None, root: str, folder: str | None = None):
         super().__init__(spark, root)
-        self._listing = list_landed_files(files)
-        self._unpacked, self._schemas = new_run_dir(spark, "unpacked"), {}
+        self._unpacked = folder or new_run_dir(spark, "unpacked")
+        none = spark.createDataFrame([], "path string, content binary")
+        self._schemas = {table: unpack(none).schema for table, unpack in self.TABLES.values()}
+        if files is not None:
+            self.take_in(files, 0)
+
+    def take_in(self, files: DataFrame, delivery: int) -> dt.date | None:
+        """Unpack more files, in place of what came under the same number before; returns their earliest day."""
         for kind, (table, unpack) in self.TABLES.items():
             rows = unpack(files.where(F.substring_index("path", "/", -1).startswith(FILE_PREFIXES[kind])))
-            rows.write.partitionBy("source_file").parquet(f"{self._unpacked}/{table}")
-            self._schemas[table] = rows.schema
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("source_file").parquet(
+                f"{self._unpacked}/{table}/delivery={delivery}")
+        listing = f"{self._unpacked}/files/delivery={delivery}"
+        overwrite_table(list_landed_files(files), listing)
+        return self.spark.read.schema(self.LISTING).parquet(listing).agg(F.min("batch_date")).first()[0]
 
     def _file(self, table: str, name: str | None) -> DataFrame:
         rows = self.spark.read.schema(self._schemas[table]).parquet(f"{self._unpacked}/{table}")
-        return rows.where(F.col("source_file") == F.lit(name))
+        return rows.where(F.col("source_file") == F.lit(name)).select(self._schemas[table].names)
 
     def batches(self) -> list[Batch]:
-        rows = batches_from_listing(self._listing).orderBy("batch_date").collect()
+        listing = self.spark.read.schema(self.LISTING).parquet(f"{self._unpacked}/files").drop("delivery").distinct()
+        rows = batches_from_listing(listing).orderBy("batch_date").collect()
         return [Batch(r.batch_date, r.transactions_file, r.terminals_file, r.blacklist_file) for r in rows]
 
 
@@ -159,8 +172,8 @@ def listed_passports(wh: Warehouse, day: dt.date) -> DataFrame:
 
 
 def write_report(wh: Warehouse, day: dt.date, watermark: dt.datetime, rule_set: tuple[int, ...], alerts: bool,
-                 changes: ChangedDimensions | None = None) -> str:
-    """Update the report, make it the current one and export it; returns the export's path."""
+                 changes: ChangedDimensions | None = None, publish: bool = True) -> str:
+    """Update the day's report, export it and, with ``publish``, make it the current one; returns the export's path."""
     if changes:
         changes.rebuild_report(rule_set)
     else:
@@ -171,7 +184,9 @@ def write_report(wh: Warehouse, day: dt.date, watermark: dt.datetime, rule_set:
     def export():
         exported["path"] = export_report_csv(current, wh.path("exports"), export_name(watermark))
 
-    writes = [lambda: wh.replace_report(current), export]
+    writes = [export]
+    if publish:
+        writes.append(lambda: wh.replace_report(current))
     if alerts:
         writes.append(lambda: write_batch_partition(document_alerts(wh, day), wh.path("alerts_documents")))
     run_together(*writes)
@@ -182,7 +197,7 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
                    on_step: Callable[[str, dt.date], None] | None = None,
                    transactions_raw: DataFrame | None = None, alerts: bool = False,
                    rule_set: tuple[int, ...] = (1, 2), until: dt.date | None = None,
-                   carry_changes: bool = False) -> dict:
+                   carry_changes: bool = False, publish: bool = True) -> dict:
     """Load one day. Returns a summary dict; ``skipped`` is true when the ledger already has all its files.
 
     ``transactions_raw`` replaces the feed's transactions file (a streaming
@@ -191,6 +206,7 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
     The report covers the rules of ``rule_set``. Reports of later days that are already loaded are rebuilt up to
     ``until``, a day whose own load follows and rebuilds the rest. ``carry_changes`` keeps dimensions as snapshots with
     changed and deleted rows, and refuses values that are too long; a warehouse is loaded with it from the first day or never.
+    Without ``publish`` the current report stays as it is.
     """
     day = batch.batch_date
     hook = on_step or (lambda step, d: None)
@@ -198,6 +214,8 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
     if {name for name, _ in batch.files()} <= {r.file_name for r in ledger}:
         return {"batch_date": day, "skipped": True}
     later = sorted({r.batch_date for r in ledger if r.batch_date > day})
+    # Later days that are not in the ledger are still to be loaded; what they hold doesn't count.
+    other_days = wh.besides if later else wh.before
     # What an earlier load of the day took from a file that is no longer delivered stays.
     kept = {r.kind for r in ledger if r.batch_date == day} - {kind for _, kind in batch.files()}
 
@@ -254,7 +272,7 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
         if wm_before is not None:
             newer = newer & (midnight("entry_dt") > F.lit(wm_before))
         bl = bl.where(newer)
-    new_passports = bl.join(wh.besides("fact_passport_blacklist", day).select("passport_num").distinct(),
+    new_passports = bl.join(other_days("fact_passport_blacklist", day).select("passport_num").distinct(),
                             "passport_num", "left_anti")
     run_together(lambda: replace("fact_transactions", "transactions", facts),
               lambda: replace("fact_passport_blacklist", "blacklist", new_passports.select("passport_num", "entry_dt")))
@@ -269,7 +287,7 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
 
     def load_dim(dim_name, stg_name, key, stamps):
         stage = spark.read.parquet(wh.path(stg_name))
-        new = insert_new_keys(wh.besides(dim_name, day), stage, key, stage.columns, batch_time if stamps else None)
+        new = insert_new_keys(other_days(dim_name, day), stage, key, stage.columns, batch_time if stamps else None)
         replace(dim_name, "terminals" if dim_name == "dim_terminals" else None, new)
 
     if changes:
@@ -284,11 +302,11 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
     hook("watermark", day)
 
     # 8. report, archive and export
-    exported = write_report(wh, day, wm_after, rule_set, alerts, changes)
+    exported = write_report(wh, day, wm_after, rule_set, alerts, changes, publish)
     for date in later:
         if until is None or date < until:
             write_report(wh, date, wh.stored_watermark(date + ONE_DAY), rule_set, alerts,
-                         ChangedDimensions(wh, date, None) if carry_changes else None)
+                         ChangedDimensions(wh, date, None) if carry_changes else None, publish)
     hook("report", day)
 
     # 9. ledger
@@ -312,10 +330,11 @@ def document_alerts(wh: Warehouse, day: dt.date) -> DataFrame:
 
 
 def run_all_days(spark: SparkSession, wh: Warehouse, feeds, on_step=None, alerts: bool = False,
-                 rule_set: tuple[int, ...] = (1, 2), carry_changes: bool = False) -> list[dict]:
-    """Initialise the warehouse if needed, then load every delivered day in date order."""
+                 rule_set: tuple[int, ...] = (1, 2), carry_changes: bool = False, batches: list[Batch] | None = None,
+                 publish: bool = True) -> list[dict]:
+    """Initialise the warehouse if needed, then load every delivered day, or those of ``batches``, in date order."""
     wh.init()
-    batches, consumed = feeds.batches(), wh.consumed_files()
+    batches, consumed = feeds.batches() if batches is None else batches, wh.consumed_files()
     waiting = [b.batch_date for b in batches if not {name for name, _ in b.files()} <= consumed]
     start = wh.read("meta_ledger").agg(F.min("batch_date")).first()[0]
     out = []
@@ -325,7 +344,7 @@ def run_all_days(spark: SparkSession, wh: Warehouse, feeds, on_step=None, alerts
         first = i == 0 and (start is None or day <= start)
         out.append(run_daily_load(spark, wh, feeds, batch, first=first, on_step=on_step, alerts=alerts,
                                   rule_set=rule_set, until=min((d for d in waiting if d > day), default=None),
-                                  carry_changes=carry_changes))
+                                  carry_changes=carry_changes, publish=publish))
     return out
 
 

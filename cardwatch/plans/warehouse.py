@@ -94,7 +94,9 @@ class Warehouse:
             self.path("meta_reports"))
 
     def day(self, name: str, batch_date) -> DataFrame:
-        """What one loaded day wrote, without its date; no other day's folder is listed."""
+        """What one loaded day wrote, without its date; no other day's folder is listed. Without a day: no rows."""
+        if batch_date is None:
+            return self.read(name).drop("batch_date").where(F.lit(False))
         columns = [field for field in self.schema(name).fields if field.name != "batch_date"]
         return self.spark.read.schema(T.StructType(columns)).parquet(f"{self.path(name)}/batch_date={batch_date}")
 
