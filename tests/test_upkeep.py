@@ -16,7 +16,7 @@ ALL_RULES = (1, 2, 3, 4)
 LATE_CLIENT = "2"
 
 
-def write_days(spark, root):
+def write_days(spark, root, days=DAYS):
     """Made-up feeds of a few days: busy cards, late operations, terminals and passports that are listed later."""
     rng = random.Random(6)
     clients = [(str(n), f"L{n}", "F", None, None, f"0000 00000{n % 7}", dt.date(2026, 4, 3) if n == 1 else None, f"+{n}", None, None)
@@ -24,7 +24,7 @@ def write_days(spark, root):
     accounts = [(f"A{n}", dt.date(2026, 4, 2) if n in (2, 5) else None, str(n % 8), None, None) for n in range(10)]
     cards = [(f"0000 0000 0000 000{n} ", f"A{n}", None, None) for n in range(10)]
     operations, terminals, listed = [], [], []
-    for day in range(1, DAYS + 1):
+    for day in range(1, days + 1):
         name = f"_0{day}042026"
         for n in range(30):
             late = rng.random() < 0.1
