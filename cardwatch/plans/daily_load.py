@@ -30,19 +30,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardwatch.functions import midnight
 from cardwatch.operators import mart, rules
 from cardwatch.operators.dimensions import insert_new_keys, terminal_cities
 from cardwatch.plans.changes import ChangedDimensions
 from cardwatch.plans.upkeep import update_report
-from cardwatch.plans.warehouse import Warehouse
+from cardwatch.plans.warehouse import Warehouse, newest_watermark
 from cardwatch.session import new_run_dir
 from cardwatch.sinks.tables import (export_name, export_report_csv, overwrite_table, replace_day, run_together,
                                     write_batch_partition)
 from cardwatch.sources import bank, snapshots, transactions
 from cardwatch.sources.batches import FILE_PREFIXES, batches_from_listing, discover_daily_batches, list_landed_files
-from cardwatch.sources.tables import read_table
+from cardwatch.sources.tables import read_table, table_path
 from cardwatch.sources.workbooks import sheet_table
 
 ONE_DAY = dt.timedelta(days=1)
@@ -76,9 +77,16 @@ class TableFeeds:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self._by_day: dict[dt.date, Batch] = {}
+        self._table_schemas: dict[str, StructType] = {}
+
+    def _table(self, name: str) -> DataFrame:
+        """A table with the files it has now; its schema is looked up once."""
+        if name not in self._table_schemas:
+            self._table_schemas[name] = read_table(self.spark, self.root, name).schema
+        return self.spark.read.schema(self._table_schemas[name]).parquet(table_path(self.root, name))
 
     def _file(self, table: str, name: str | None) -> DataFrame:
-        df = read_table(self.spark, self.root, table)
+        df = self._table(table)
         return df.where(F.col("source_file") == F.lit(name)) if name else df.limit(0)
 
     def transactions(self, name: str | None) -> DataFrame:
@@ -91,13 +99,13 @@ class TableFeeds:
         return self._file("passport_blacklist", name)
 
     def clients(self) -> DataFrame:
-        return read_table(self.spark, self.root, "bank_clients")
+        return self._table("bank_clients")
 
     def accounts(self) -> DataFrame:
-        return read_table(self.spark, self.root, "bank_accounts")
+        return self._table("bank_accounts")
 
     def cards(self) -> DataFrame:
-        return read_table(self.spark, self.root, "bank_cards")
+        return self._table("bank_cards")
 
     def file_name(self, kind: str, day: dt.date) -> str | None:
         """The file of ``kind`` (transactions, terminals or blacklist) delivered for ``day``."""
@@ -110,9 +118,8 @@ class TableFeeds:
 
     def batches(self) -> list[Batch]:
         """Delivered days in date order (one small row per day reaches the driver)."""
-        b = discover_daily_batches(read_table(self.spark, self.root, "card_transactions"),
-                                   read_table(self.spark, self.root, "terminal_snapshots"),
-                                   read_table(self.spark, self.root, "passport_blacklist"))
+        b = discover_daily_batches(self._table("card_transactions"), self._table("terminal_snapshots"),
+                                   self._table("passport_blacklist"))
         rows = b.where(F.col("batch_date").isNotNull()).orderBy("batch_date").collect()
         return [Batch(r.batch_date, r.transactions_file, r.terminals_file, r.blacklist_file) for r in rows]
 
@@ -174,22 +181,21 @@ def listed_passports(wh: Warehouse, day: dt.date) -> DataFrame:
 def write_report(wh: Warehouse, day: dt.date, watermark: dt.datetime, rule_set: tuple[int, ...], alerts: bool,
                  changes: ChangedDimensions | None = None, publish: bool = True) -> str:
     """Update the day's report, export it and, with ``publish``, make it the current one; returns the export's path."""
-    if changes:
-        changes.rebuild_report(rule_set)
-    else:
-        update_report(wh, day, rule_set)
-    current = wh.day("rep_fraud_daily", day)
     exported = {}
 
     def export():
-        exported["path"] = export_report_csv(current, wh.path("exports"), export_name(watermark))
+        exported["path"] = export_report_csv(wh.day("rep_fraud_daily", day), wh.path("exports"), export_name(watermark))
 
     writes = [export]
     if publish:
-        writes.append(lambda: wh.replace_report(current))
+        writes.append(lambda: wh.replace_report(wh.day("rep_fraud_daily", day)))
     if alerts:
         writes.append(lambda: write_batch_partition(document_alerts(wh, day), wh.path("alerts_documents")))
-    run_together(*writes)
+    if changes:
+        changes.rebuild_report(rule_set)
+        run_together(*writes)
+    else:
+        update_report(wh, day, rule_set, *writes)
     return exported["path"]
 
 
@@ -223,7 +229,8 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
         if kind not in kept:
             replace_day(rows, wh.path(name), day)
 
-    wm_before = None if first else wh.stored_watermark(day)
+    watermarks = wh.watermarks()
+    wm_before = None if first else newest_watermark(watermarks, day)
 
     # 3. stage
     raw_tx = transactions_raw if transactions_raw is not None else feeds.transactions(batch.transactions_file)
@@ -239,9 +246,10 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
     changes = ChangedDimensions(wh, day, wh.day_before(day)) if carry_changes else None
     if changes:
         staged = changes.accepted(staged)
-    run_together(*[lambda name=name: overwrite_table(staged[name], wh.path(name)) for name in staged])
+    stored = {}
+    run_together(*[lambda name=name: stored.update({name: overwrite_table(staged[name], wh.path(name))}) for name in staged])
     hook("staged", day)
-    stg = spark.read.parquet(wh.path("stg_transactions"))
+    stg = stored["stg_transactions"]
 
     # 4. quarantine, and the day's newest valid time
     quarantine = stg.where(F.col("reason").isNotNull()).select("source_file", "trans_id", "transaction_date",
@@ -254,7 +262,7 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
 
     run_together(lambda: replace("stg_quarantine", "transactions", quarantine), newest)
     # Without transactions the day keeps the watermark of an earlier load.
-    day_max = found["max"] or wh.stored_watermark(day + ONE_DAY)
+    day_max = found["max"] or newest_watermark(watermarks, day + ONE_DAY)
     wm_after = max(w for w in (wm_before, day_max) if w is not None)
     hook("quarantined", day)
 
@@ -266,7 +274,7 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
     if later:
         # Later files may have repeated the day's operations while it lacked them.
         facts = facts.exceptAll(wh.read("fact_transactions").where(F.col("batch_date") > F.lit(day)).select(facts.columns))
-    bl = spark.read.parquet(wh.path("stg_blacklist"))
+    bl = stored["stg_blacklist"]
     if not first:
         newer = F.col("entry_dt").isNotNull()
         if wm_before is not None:
@@ -286,7 +294,7 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
              ("dim_cards", "stg_cards", "card_num", False)]
 
     def load_dim(dim_name, stg_name, key, stamps):
-        stage = spark.read.parquet(wh.path(stg_name))
+        stage = stored[stg_name]
         new = insert_new_keys(other_days(dim_name, day), stage, key, stage.columns, batch_time if stamps else None)
         replace(dim_name, "terminals" if dim_name == "dim_terminals" else None, new)
 
@@ -297,8 +305,7 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
     hook("dimensions", day)
 
     # 7. watermark, after the facts
-    wm_row = spark.createDataFrame([(day, wm_before, wm_after)], wh.schema("meta_watermark"))
-    write_batch_partition(wm_row, wh.path("meta_watermark"))
+    wh.write_day_rows("meta_watermark", day, [(wm_before, wm_after)])
     hook("watermark", day)
 
     # 8. report, archive and export
@@ -311,8 +318,7 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
 
     # 9. ledger
     files = {r.file_name: r.kind for r in ledger if r.batch_date == day} | dict(batch.files())
-    write_batch_partition(spark.createDataFrame([(f, k, day) for f, k in files.items()], wh.schema("meta_ledger")),
-                          wh.path("meta_ledger"))
+    wh.write_day_rows("meta_ledger", day, list(files.items()))
     hook("ledger", day)
     return {"batch_date": day, "skipped": False, "watermark_before": wm_before, "watermark_after": wm_after,
             "export": exported}

@@ -15,6 +15,7 @@ Each table has one partition per day. A day reads those of the day before and re
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,7 @@ class DayUpkeep:
         self.listed = wh.upto("fact_passport_blacklist", day).groupBy("passport_num").agg(
             F.min("batch_date").alias("listed_on"))
         self.holders = self.known_holders()
+        self.operations = day_operations(wh, day)
 
     def today(self, name: str) -> DataFrame:
         return self.wh.day(name, self.day)
@@ -62,7 +64,7 @@ class DayUpkeep:
         """Cards (card_key) whose earlier operations have to be judged again."""
         listed = self.today("dim_terminals").select(F.col("terminal_id").alias("terminal")).distinct()
         cards = [self.yesterday("unplaced_cards").join(listed, "terminal").select("card_key")]
-        first = self.today("card_operations").groupBy("card_key").agg(F.min("trans_date").alias("first"))
+        first = self.operations.groupBy("card_key").agg(F.min("trans_date").alias("first"))
         last = self.yesterday("card_states").select(dimension_card_key("card_num").alias("card_key"), "trans_date")
         cards.append(last.join(first, "card_key").where("first <= trans_date").select("card_key"))
         names = [self.today(name).select(F.lit(name).alias("name")) for name in ("dim_clients", "dim_accounts", "dim_cards")]
@@ -70,17 +72,19 @@ class DayUpkeep:
             cards.append(self.known_holders(new=name).select("card_key"))
         return reduce(DataFrame.unionByName, cards).distinct()
 
-    def flag_operations(self) -> None:
-        """Write the mart of today's operations, and of all operations of passports with a reopened card."""
-        operations = self.today("card_operations")
-        revised = self.wh.path("stg_revised_cards")
+    def find_revised(self) -> None:
+        """Write the cards of all passports with a reopened card."""
         if self.before:
             passports = self.holders.join(self.reopened_cards(), "card_key", "left_semi").select("passport_num").distinct()
             cards = self.holders.join(passports, "passport_num", "left_semi")
         else:
             cards = self.holders.limit(0)
-        overwrite_table(cards.select("card_key", "card_num", "passport_num").distinct(), revised)
-        self.revised = self.wh.spark.read.parquet(revised)
+        self.revised = overwrite_table(cards.select("card_key", "card_num", "passport_num").distinct(),
+                                       self.wh.path("stg_revised_cards"))
+
+    def flag_operations(self) -> None:
+        """Write the mart of today's operations, and of all earlier ones of revised cards."""
+        operations = self.operations
         buckets = [row[0] for row in self.revised.select(bucket("card_key")).distinct().collect()]
         if buckets:
             keys = self.revised.select("card_key").distinct()
@@ -88,8 +92,8 @@ class DayUpkeep:
             operations = operations.unionByName(earlier.join(keys, "card_key", "left_semi"))
         marked = rules.mark_blacklisted(self.holders, self.listed)
         cities = terminal_cities(self.wh.upto("dim_terminals", self.day))
-        overwrite_table(rules.flag_operations(mart.transaction_mart(marked, operations, cities)), self.wh.path("stg_flagged"))
-        self.flagged = self.wh.spark.read.parquet(self.wh.path("stg_flagged"))
+        self.flagged = overwrite_table(rules.flag_operations(mart.transaction_mart(marked, operations, cities)),
+                                       self.wh.path("stg_flagged"))
 
     def newly_listed(self) -> DataFrame:
         """Findings on earlier operations of the passports that are listed today."""
@@ -131,7 +135,7 @@ class DayUpkeep:
 
     def unplaced_cards(self) -> DataFrame:
         """Terminals that no file has listed yet, and the cards that were used there."""
-        used = self.today("card_operations").select("terminal", "card_key").where("terminal IS NOT NULL")
+        used = self.operations.select("terminal", "card_key").where("terminal IS NOT NULL")
         listed = self.wh.upto("dim_terminals", self.day).select(F.col("terminal_id").alias("terminal"))
         return self.yesterday("unplaced_cards").unionByName(used).distinct().join(listed, "terminal", "left_anti")
 
@@ -142,20 +146,25 @@ def day_operations(wh: Warehouse, day: dt.date) -> DataFrame:
     return mart.spending(facts).withColumn("card_key", card_key("card_num")).withColumn("bucket", bucket("card_key"))
 
 
-def update_report(wh: Warehouse, day: dt.date, rule_set: tuple[int, ...]) -> None:
+def update_report(wh: Warehouse, day: dt.date, rule_set: tuple[int, ...], *uses: Callable[[], None]) -> None:
     """Write the report of a day, what it changed, and what the next day needs to know.
 
-    The day's facts, dimensions, blacklist and watermark have to be stored. The same rules apply on every day.
+    The day's facts, dimensions, blacklist and watermark have to be stored. The same rules apply on every day. ``uses``
+    are run as soon as the day's report is there.
     """
-    # Rebalancing splits the bucket of a busy card and lets small ones share a task.
-    replace_day(day_operations(wh, day).hint("rebalance", "bucket"), wh.path("card_operations"), day, "bucket")
     upkeep = DayUpkeep(wh, day, rule_set)
+    # Rebalancing splits the bucket of a busy card and lets small ones share a task.
+    run_together(lambda: replace_day(upkeep.operations.hint("rebalance", "bucket"), wh.path("card_operations"), day, "bucket"),
+                 upkeep.find_revised)
     upkeep.flag_operations()
 
+    def changes():
+        changed = report.report_changes(upkeep.yesterday("rep_fraud_daily"), upkeep.today("rep_fraud_daily"))
+        replace_day(changed.where("change != 'same'"), wh.path("rep_fraud_changes"), day)
+
     def report_and_changes():
         replace_day(upkeep.report(), wh.path("rep_fraud_daily"), day)
-        changes = report.report_changes(upkeep.yesterday("rep_fraud_daily"), upkeep.today("rep_fraud_daily"))
-        replace_day(changes.where("change != 'same'"), wh.path("rep_fraud_changes"), day)
+        run_together(changes, *uses)
 
     run_together(report_and_changes,
                  lambda: replace_day(upkeep.card_states(), wh.path("card_states"), day),

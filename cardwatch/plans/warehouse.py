@@ -71,6 +71,11 @@ def few_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> Da
     return one.select(F.inline(F.array(*[row(values) for values in rows])))
 
 
+def newest_watermark(watermarks: dict[dt.date, dt.datetime], batch_date: dt.date) -> dt.datetime | None:
+    """The newest watermark of the days before ``batch_date``."""
+    return max((mark for day, mark in watermarks.items() if day < batch_date and mark is not None), default=None)
+
+
 class Warehouse:
     """Paths and typed reads of one warehouse folder."""
 
@@ -103,7 +108,7 @@ class Warehouse:
         folder = f"rep_fraud_{uuid.uuid4().hex}"
         rows.write.parquet(self.path(folder))
         number = (self._last_report() or {"number": 0})["number"] + 1
-        self.spark.createDataFrame([(number, folder)], self.schema("meta_reports")).coalesce(1).write.mode("append").parquet(
+        few_rows(self.spark, [(number, folder)], self.schema("meta_reports")).write.mode("append").parquet(
             self.path("meta_reports"))
 
     def day(self, name: str, batch_date) -> DataFrame:
@@ -128,35 +133,41 @@ class Warehouse:
     def init(self) -> None:
         """Create every table empty with its fixed schema and seed the watermark.
 
-        Appending an empty frame creates a missing table and leaves an
-        existing one untouched, so this is safe to run on every load.
+        A missing table is created and an existing one left untouched, so this is safe to run on every load.
         """
-        names = list(schemas.WAREHOUSE_TABLES) + list(EXTRA_TABLES)
+        hadoop = self.spark._jvm.org.apache.hadoop.fs.Path
+        store = hadoop(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
         def create(name):
-            empty = self.spark.createDataFrame([], self.schema(name))
-            writer = empty.write.mode("append")
             if name in PARTITIONED:
-                writer = writer.partitionBy("batch_date")
-            writer.parquet(self.path(name))
+                # Without a day there is nothing to write but the folder.
+                store.mkdirs(hadoop(self.path(name)))
+            else:
+                few_rows(self.spark, [], self.schema(name)).write.mode("append").parquet(self.path(name))
 
         with ThreadPoolExecutor(max_workers=8) as pool:
-            for f in [pool.submit(create, n) for n in names]:
+            for f in [pool.submit(create, n) for n in [*schemas.WAREHOUSE_TABLES, *EXTRA_TABLES]]:
                 f.result()
-        seed = self.spark.createDataFrame(
-            [(SEED_DATE, None, dt.datetime(1900, 1, 1))], self.schema("meta_watermark"))
-        seed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(
-            self.path("meta_watermark"))
+        self.write_day_rows("meta_watermark", SEED_DATE, [(None, dt.datetime(1900, 1, 1))])
+
+    def write_day_rows(self, name: str, day: dt.date, rows: list[tuple]) -> None:
+        """Replace a day's partition of a small table by a few rows, given without their date."""
+        columns = T.StructType([field for field in self.schema(name).fields if field.name != "batch_date"])
+        few_rows(self.spark, rows, columns).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            f"{self.path(name)}/batch_date={day}")
 
     # --- small state read on the driver -----------------------------------------------------------
+    def watermarks(self) -> dict[dt.date, dt.datetime]:
+        """The watermark stored by each day, the seed included."""
+        return {r.batch_date: r.watermark_after for r in self.read("meta_watermark").collect()}
+
     def day_before(self, batch_date) -> dt.date | None:
         """The last loaded day before ``batch_date``."""
-        return self.before("meta_watermark", batch_date).where(F.col("batch_date") > F.lit(SEED_DATE)).agg(
-            F.max("batch_date")).first()[0]
+        return max((day for day in self.watermarks() if SEED_DATE < day < batch_date), default=None)
 
     def stored_watermark(self, batch_date):
         """The watermark stored by the days before ``batch_date`` (the seed when none)."""
-        return self.before("meta_watermark", batch_date).agg(F.max("watermark_after")).first()[0]
+        return newest_watermark(self.watermarks(), batch_date)
 
     def consumed_files(self) -> set[str]:
         """Names in the ledger of consumed input files (three per day)."""

@@ -27,9 +27,10 @@ def run_together(*writes: Callable[[], None]) -> None:
             write.result()
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace a whole table (staging tables)."""
+def overwrite_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace a whole table (staging tables); returns the rows as stored."""
     df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_batch_partition(df: DataFrame, path: str) -> None:

@@ -55,6 +55,19 @@ def test_daily_load_equals_model_and_survives_restarts(spark, sf001, tmp_path):
     assert rows_of(load_summary(restarted)) == rows_of(load_summary(clean))
 
 
+def test_empty_tables_cost_few_jobs(spark, tmp_path):
+    """Every load begins by making sure of some thirty tables."""
+    def last_job():
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
+
+    spark.range(1).collect()
+    before = last_job()
+    wh = Warehouse(spark, str(tmp_path / "empty"))
+    wh.init()
+    assert wh.read("fact_transactions").isEmpty() and wh.read("rep_fraud").isEmpty()
+    assert last_job() - before < 20
+
+
 def test_daily_report_covers_the_chosen_rules(spark, sf001, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "rules"))
     wh.init()
