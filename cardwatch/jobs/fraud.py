@@ -48,7 +48,8 @@ def city_change_operations(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_probing_attacks(spark: SparkSession, root: str) -> DataFrame:
     """Whole attacks on a card: rejected operations of falling amounts, and how much the last one took."""
-    return rules.amount_probing_attacks(FraudModel(spark, root).collapsed)
+    m = FraudModel(spark, root)
+    return rules.amount_probing_attacks(m.collapsed, m.segments)
 
 
 def amount_probing_operations(spark: SparkSession, root: str) -> DataFrame:

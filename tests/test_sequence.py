@@ -1,10 +1,13 @@
 """The range-segmented sequence operators agree with a plain window, including across segment cuts."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cardwatch.operators import sequence
+from cardwatch.operators.rules import collapse_operations
 from cardwatch.operators.sequence import number_rows, with_previous
 
 
@@ -39,3 +42,20 @@ def test_number_rows_matches_window(spark):
     w = Window.partitionBy("g").orderBy(F.col("t").asc_nulls_last(), F.col("id").asc_nulls_last())
     exp = df.select("id", F.row_number().over(w).alias("seq"))
     assert sorted(got.select("id", "seq").collect()) == sorted(exp.collect())
+
+
+def test_more_operations_are_collapsed_in_more_parts(spark, monkeypatch):
+    """All operations are on one card. No task gets many more than it may sort, and grouping happens only once dealt out."""
+    monkeypatch.setattr(sequence, "SEGMENT_ROWS", 100)
+    start = dt.datetime(2026, 4, 1)
+    mart = spark.createDataFrame(
+        [("card", "passport", start + dt.timedelta(minutes=i // 2), 5, "city", str(i), "SUCCESS", "client", "name", "phone")
+         for i in range(4000)],
+        "card_num string, passport_num string, trans_date timestamp_ntz, amt int, terminal_city string, trans_id string, "
+        "oper_result string, client_id string, fio string, phone string")
+    got = collapse_operations(mart, sequence.segments_for(spark, 4000))
+    sizes = [row["ops"] for row in got.select(F.spark_partition_id().alias("part"), "ops").groupBy("part").agg(
+        F.sum("ops").alias("ops")).collect()]
+    assert len(sizes) > 30 and sum(sizes) == 4000 and max(sizes) < 250
+    assert got.count() == 2000
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
