@@ -115,7 +115,7 @@ def blacklisted_clients(spark: SparkSession, root: str) -> DataFrame:
 
 def suspicious_clients(spark: SparkSession, root: str) -> DataFrame:
     """Clients with suspicious operations, exported as a file."""
-    clients = report.suspicious_clients(*FraudModel(spark, root).checked_operations())
+    clients = report.suspicious_clients(*FraudModel(spark, root).checked_operations(holders=False))
     return export_json(clients, f"{new_run_dir(spark, 'suspicious-clients')}/clients")
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from cardwatch.operators import report
 from cardwatch.plans.model import FraudModel
 from tests.fixture_tables import EXPECTED_DEFAULT, EXPECTED_SEQUENCE, write_fixture
 
@@ -45,3 +46,11 @@ def test_first_operation_compares_with_1000(model):
     seq = {(r.trans_date.minute, r.card_num.strip()): r for r in model.sequence.collect()}
     first = seq[(0, "0000 0000 0000 0007")]
     assert first.previous_amt == 1000 and first.amount_drop == 100 and first.city_changed is False
+
+
+def test_sequence_for_clients_leaves_out_who_they_are(model):
+    flagged, sequence = model.checked_operations(holders=False)
+    assert not {"client_id", "fio", "phone"} & set(sequence.columns)
+    assert not {"trans_id", "terminal", "passport_valid_to", "acc_valid_to"} & set(flagged.columns)
+    clients = {r.client_id: (r.event_types, r.operations) for r in report.suspicious_clients(flagged, sequence).collect()}
+    assert clients == {"2": (["1"], 1), "3": (["1", "2"], 2), "4": (["1"], 1), "6": (["3", "4"], 3)}
