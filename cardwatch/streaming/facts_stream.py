@@ -28,7 +28,8 @@ def load_transactions_file(spark: SparkSession, wh: Warehouse, rows: DataFrame,
     if name in wh.consumed_files():
         return
     wm_before = None if first else wh.stored_watermark(day)
-    validated = transactions.validate_transactions(rows).persist()
+    # The day is known, so it isn't worked out for each line.
+    validated = transactions.validate_transactions(rows).drop("batch_date").persist()
     try:
         quarantine = validated.where(F.col("reason").isNotNull()).select(
             "source_file", "trans_id", "transaction_date", "amount", "reason")
