@@ -36,7 +36,7 @@ from cardwatch.functions import midnight
 from cardwatch.operators import mart, rules
 from cardwatch.operators.dimensions import insert_new_keys, terminal_cities
 from cardwatch.plans.changes import ChangedDimensions
-from cardwatch.plans.upkeep import update_report
+from cardwatch.plans.upkeep import store_operations, update_report
 from cardwatch.plans.warehouse import Warehouse, newest_watermark
 from cardwatch.session import new_run_dir
 from cardwatch.sinks.tables import (export_name, export_report_csv, overwrite_table, replace_day, run_together,
@@ -260,12 +260,6 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
         # The time of an operation that is only too long still counts.
         found["max"] = stg.where("reason IS NULL OR reason = 'too_long'").agg(F.max("trans_date")).first()[0]
 
-    run_together(lambda: replace("stg_quarantine", "transactions", quarantine), newest)
-    # Without transactions the day keeps the watermark of an earlier load.
-    day_max = found["max"] or newest_watermark(watermarks, day + ONE_DAY)
-    wm_after = max(w for w in (wm_before, day_max) if w is not None)
-    hook("quarantined", day)
-
     # 5. facts
     valid = stg.where(F.col("reason").isNull())
     if not first and wm_before is not None:
@@ -282,8 +276,14 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
         bl = bl.where(newer)
     new_passports = bl.join(other_days("fact_passport_blacklist", day).select("passport_num").distinct(),
                             "passport_num", "left_anti")
-    run_together(lambda: replace("fact_transactions", "transactions", facts),
-              lambda: replace("fact_passport_blacklist", "blacklist", new_passports.select("passport_num", "entry_dt")))
+    # The facts depend on the old watermark only, so nothing here waits for the new one.
+    run_together(lambda: replace("stg_quarantine", "transactions", quarantine), newest,
+                 lambda: replace("fact_transactions", "transactions", facts),
+                 lambda: replace("fact_passport_blacklist", "blacklist", new_passports.select("passport_num", "entry_dt")))
+    # Without transactions the day keeps the watermark of an earlier load.
+    day_max = found["max"] or newest_watermark(watermarks, day + ONE_DAY)
+    wm_after = max(w for w in (wm_before, day_max) if w is not None)
+    hook("quarantined", day)
     hook("facts", day)
 
     # 6. dimensions
@@ -301,7 +301,7 @@ def run_daily_load(spark: SparkSession, wh: Warehouse, feeds, batch: Batch, firs
     if changes:
         changes.write_snapshots(batch_time, "terminals" not in kept and batch.terminals_file is not None)
     else:
-        run_together(*[lambda s=s: load_dim(*s) for s in specs])
+        run_together(lambda: store_operations(wh, day), *[lambda s=s: load_dim(*s) for s in specs])
     hook("dimensions", day)
 
     # 7. watermark, after the facts

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.plans.daily_load import TableFeeds, run_daily_load
+from cardwatch.plans.daily_load import TableFeeds, run_all_days, run_daily_load
 from cardwatch.plans.model import FraudModel
 from cardwatch.plans.warehouse import Warehouse
 from tests.helpers import rows_of
@@ -97,3 +97,12 @@ def test_a_day_reads_no_other_old_operations(spark, loaded):
     assert wh.spark.read.parquet(wh.path("stg_revised_cards")).isEmpty()
     plan = wh.spark.read.parquet(wh.path("stg_flagged"))
     assert plan.select("trans_id").exceptAll(wh.day("fact_transactions", feeds.batches()[-1].batch_date).select("trans_id")).isEmpty()
+
+
+def test_without_sequence_rules_a_listed_terminal_reopens_no_card(spark, tmp_path):
+    """T3 is used on the first day and listed on the second; only the rules on sequences ask for its city."""
+    write_days(spark, str(tmp_path), days=2)
+    wh = Warehouse(spark, f"{tmp_path}/warehouse")
+    run_all_days(spark, wh, TableFeeds(spark, str(tmp_path)))
+    assert spark.read.parquet(wh.path("stg_revised_cards")).isEmpty()
+    assert rows_of(wh.read("rep_fraud")) == rows_of(FraudModel(spark, str(tmp_path)).fraud_report)
