@@ -59,3 +59,10 @@ def test_more_operations_are_collapsed_in_more_parts(spark, monkeypatch):
     assert len(sizes) > 30 and sum(sizes) == 4000 and max(sizes) < 250
     assert got.count() == 2000
     assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_windows_sort_in_as_many_parts_as_there_are_segments(spark):
+    """With more segments than the session has partitions, no task may sort several segments' worth of rows."""
+    df, keys = _frame(spark), (("g", "p"), ("t", "amt", "city"))
+    for rows in (with_previous(df, *keys, ("amt",), num_segments=40), number_rows(df, *keys, num_segments=40)):
+        assert rows.select(F.spark_partition_id()).distinct().count() > 8
