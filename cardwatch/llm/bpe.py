@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import sys
 import unicodedata
 from array import array
@@ -29,12 +28,13 @@ from pyspark.sql.functions import pandas_udf
 from cardwatch.llm.text import read_documents, whole_text
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: About how many bytes a Python worker keeps in each table of known words, and how many transitions it keeps.
+#: About how many bytes a Python worker keeps in a table of known words, and how many transitions it keeps.
 KEPT_BYTES = 48_000_000
 KEPT_ARCS = 300_000
 #: Longer pieces are not kept, as they hardly come again.
 LONGEST_KEPT = 64
-SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Lengths to try where no token of four symbols or more starts.
+SHORT = (3, 2, 1)
 
 
 def byte_letters() -> list[str]:
@@ -105,36 +105,43 @@ class MergeAutomaton:
         Takes the arc with the longest token at each place, and goes back where no arc leads on. Any start of a
         word has one path, so a place that once led nowhere is not tried again.
         """
-        size, ids, follows = len(symbols), self.ids, self.follows
+        size, ids, known, lengths = len(symbols), self.ids, self.arcs.get, self.lengths.get
         path: list[int] = []
         places: list[int] = []
         lost: set[int] = set()
-        at = 0
+        at, last = 0, None
         while at < size:
-            for length in self.lengths.get(symbols[at : at + 4], (3, 2, 1)):
+            for length in lengths(symbols[at : at + 4], SHORT):
                 upto = at + length
-                if upto > size or upto in lost:
+                if upto < size:
+                    token = ids.get(symbols[at:upto])
+                elif upto == size:
+                    token = ids.get(symbols[at:] + self.end)
+                else:
                     continue
-                token = ids.get(symbols[at:] + self.end if upto == size else symbols[at:upto])
-                if token is not None and (not path or follows(path[-1], token)):
-                    path.append(token)
-                    places.append(at)
-                    at = upto
-                    break
+                if token is None or (lost and upto in lost):
+                    continue
+                if last is not None:
+                    follows = known((last, token))
+                    if not (self.follows(last, token) if follows is None else follows):
+                        continue
+                path.append(token)
+                places.append(at)
+                at, last = upto, token
+                break
             else:
                 if not path:
                     raise ValueError("the vocabulary lacks a symbol of this word")
                 lost.add(at)
                 path.pop()
-                at = places.pop()
+                at, last = places.pop(), path[-1] if path else None
         return path
 
     def follows(self, state: int, token: int) -> bool:
-        known = self.arcs.get((state, token))
-        if known is None:
-            if len(self.arcs) >= KEPT_ARCS:
-                self.arcs.clear()
-            known = self.arcs[state, token] = self.may_follow(state, token)
+        """Look an arc up that the transition table lacks, and keep it there."""
+        if len(self.arcs) >= KEPT_ARCS:
+            self.arcs.clear()
+        known = self.arcs[state, token] = self.may_follow(state, token)
         return known
 
 
@@ -180,17 +187,13 @@ class WordCodec:
         self.find_words = regex.compile(splits[0]).findall
         self.letters = byte_letters()
         self.words = KnownPieces(self.encode_word)
-        self.pieces = KnownPieces(self.encode_piece)
 
     def encode_word(self, word: str) -> bytes:
-        symbols = "".join([self.letters[b] for b in word.encode()])
+        # Printable ASCII stands for itself.
+        symbols = word if word.isascii() and word.isprintable() and " " not in word else "".join(
+            [self.letters[b] for b in word.encode()])
         return array("I", self.automaton.tokens(symbols)).tobytes()
 
-    def encode_piece(self, piece: str) -> bytes:
-        # Letter by letter, a final sigma is lowered like any other.
-        plain = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-        return b"".join(map(self.words.__getitem__, self.find_words(plain)))
-
     def encode(self, text: str) -> bytes:
         """Token ids as packed unsigned 32-bit integers, lowest byte first."""
         if self.split_added and any(map(text.__contains__, self.added)):
@@ -198,9 +201,9 @@ class WordCodec:
         return self.encode_plain(text)
 
     def encode_plain(self, text: str) -> bytes:
-        # No word spans white space. str.split also splits at four control characters that are not white space here.
-        pieces = text.split(" ") if SEPARATORS.search(text) else text.split()
-        return b"".join(map(self.pieces.__getitem__, pieces))
+        # Letter by letter, a final sigma is lowered like any other.
+        plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return b"".join(map(self.words.__getitem__, self.find_words(plain)))
 
     def decode(self, packed: bytes) -> str:
         """The labels of the arcs taken."""
