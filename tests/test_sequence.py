@@ -66,3 +66,11 @@ def test_windows_sort_in_as_many_parts_as_there_are_segments(spark):
     df, keys = _frame(spark), (("g", "p"), ("t", "amt", "city"))
     for rows in (with_previous(df, *keys, ("amt",), num_segments=40), number_rows(df, *keys, num_segments=40)):
         assert rows.select(F.spark_partition_id()).distinct().count() > 8
+
+
+def test_the_last_row_of_a_segment_is_found_without_a_sort(spark):
+    """A task that reads many segments would otherwise hold all their rows in memory."""
+    df, keys = _frame(spark), (("g", "p"), ("t", "amt", "city"))
+    for rows in (with_previous(df, *keys, ("amt",), num_segments=17), number_rows(df, *keys, num_segments=17)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
