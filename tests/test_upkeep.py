@@ -106,3 +106,11 @@ def test_without_sequence_rules_a_listed_terminal_reopens_no_card(spark, tmp_pat
     run_all_days(spark, wh, TableFeeds(spark, str(tmp_path)))
     assert spark.read.parquet(wh.path("stg_revised_cards")).isEmpty()
     assert rows_of(wh.read("rep_fraud")) == rows_of(FraudModel(spark, str(tmp_path)).fraud_report)
+
+
+def test_a_days_operations_share_files(spark, loaded):
+    """Cards of many buckets were used, and a folder or file for each would cost a small day more than its operations."""
+    _, wh, feeds = loaded
+    day = wh.day("card_operations", feeds.batches()[0].batch_date)
+    assert day.select("bucket").distinct().count() > 3
+    assert len(day.inputFiles()) == 1
