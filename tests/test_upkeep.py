@@ -2,10 +2,13 @@
 
 import datetime as dt
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardwatch.operators.facts import FACT_COLUMNS
+from cardwatch.plans import daily_load
 from cardwatch.plans.daily_load import TableFeeds, run_all_days, run_daily_load
 from cardwatch.plans.model import FraudModel
 from cardwatch.plans.warehouse import Warehouse
@@ -114,3 +117,28 @@ def test_a_days_operations_share_files(spark, loaded):
     day = wh.day("card_operations", feeds.batches()[0].batch_date)
     assert day.select("bucket").distinct().count() > 3
     assert len(day.inputFiles()) == 1
+
+
+def test_the_next_day_is_taken_in_while_a_report_is_written(spark, tmp_path, monkeypatch):
+    """The second day's report fails after the third day was taken in; what that day left doesn't count in the next run."""
+    write_days(spark, str(tmp_path), days=3)
+    wh, feeds = Warehouse(spark, f"{tmp_path}/warehouse"), TableFeeds(spark, str(tmp_path))
+    write_report, third = daily_load.write_report, feeds.batches()[2].batch_date
+
+    def fail_on_the_second_day(wh, day, *args):
+        if day.day == 2:
+            for _ in range(600):
+                if third in wh.watermarks():
+                    raise RuntimeError("stopped")
+                time.sleep(0.1)
+        return write_report(wh, day, *args)
+
+    monkeypatch.setattr(daily_load, "write_report", fail_on_the_second_day)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run_all_days(spark, wh, feeds, rule_set=ALL_RULES)
+    assert {row.batch_date.day for row in wh.read("meta_ledger").collect()} == {1}
+    monkeypatch.undo()
+    run_all_days(spark, wh, feeds, rule_set=ALL_RULES)
+    model = FraudModel(spark, str(tmp_path))
+    assert rows_of(wh.read("rep_fraud")) == rows_of(model.fraud_report_all_rules)
+    assert rows_of(wh.read("fact_transactions").select(*FACT_COLUMNS)) == rows_of(model.fact_transactions.select(*FACT_COLUMNS))
